@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampType)
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,11 @@ DESTINATION = (40.7128, 74.0060)
 # Kafka's envelope columns, as a Kafka source delivers them.
 ENVELOPE_DDL = ("key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
                 "timestamp TIMESTAMP, timestampType INT")
-ENVELOPE = StructType.fromDDL(ENVELOPE_DDL)
+ENVELOPE = StructType([
+    StructField("key", BinaryType()), StructField("value", BinaryType()),
+    StructField("topic", StringType()), StructField("partition", IntegerType()),
+    StructField("offset", LongType()), StructField("timestamp", TimestampType()),
+    StructField("timestampType", IntegerType())])
 
 
 def feed(name_or_topic: str) -> Feed:
