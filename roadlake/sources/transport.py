@@ -123,7 +123,7 @@ class MessageLog:
             for key, value in self.options.items():
                 writer = writer.option(key, value)
         else:
-            writer = (self.file_envelopes(envelopes, partitions).writeStream.format("parquet")
+            writer = (self.file_envelopes(envelopes, partitions, streaming=True).writeStream.format("parquet")
                       .partitionBy("topic").option("path", self.location))
         writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
         if query_name:
@@ -131,12 +131,14 @@ class MessageLog:
         return writer.start()
 
     @staticmethod
-    def file_envelopes(envelopes: DataFrame, partitions: int = 6) -> DataFrame:
+    def file_envelopes(envelopes: DataFrame, partitions: int = 6, streaming: bool = False) -> DataFrame:
         """Envelope rows for the file transport: partition by key hash, write time as
-        broker time.  Offsets are unique and increasing per write task, not contiguous."""
+        broker time.  Offsets are a broker's to assign: a bounded publish numbers rows
+        uniquely and increasingly per write task (not contiguously); a streaming publish
+        leaves them null."""
         partition = F.when(F.col("key").isNull(), F.lit(0)).otherwise(
             F.pmod(F.xxhash64("key"), F.lit(partitions))).cast("int")
+        offset = F.lit(None).cast("long") if streaming else F.monotonically_increasing_id()
         return envelopes.select(
-            "key", "value", "topic", partition.alias("partition"),
-            F.monotonically_increasing_id().alias("offset"),
+            "key", "value", "topic", partition.alias("partition"), offset.alias("offset"),
             F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
