@@ -90,3 +90,100 @@ def same(a, b) -> bool:
     if isinstance(a, dict) and isinstance(b, dict):
         return list(a) == list(b) and all(same(a[k], b[k]) for k in a)
     return a == b
+
+
+# -- permissive JSON decoding, restated ------------------------------------------------
+
+FEED_TYPES = {
+    "vehicle_data": dict(id="s", deviceId="s", timestamp="t", location="s", speed="d", direction="s",
+                         make="s", model="s", year="i", fuelType="s"),
+    "gps_data": dict(id="s", deviceId="s", timestamp="t", speed="d", direction="s", vehicleType="s"),
+    "traffic_data": dict(id="s", deviceId="s", cameraId="s", location="s", timestamp="t", snapshot="s"),
+    "weather_data": dict(id="s", deviceId="s", location="s", timestamp="t", temperature="d",
+                         weatherCondition="s", precipitation="d", windSpeed="d", humidity="i",
+                         airQualityIndex="d"),
+    "emergency_data": dict(id="s", deviceId="s", incidentId="s", type="s", timestamp="t", location="s",
+                           status="s", description="s"),
+}
+_SPECIAL = {"NaN": math.nan, "Infinity": math.inf, "+Infinity": math.inf, "-Infinity": -math.inf}
+
+
+def first_object(value: bytes | None):
+    """The first JSON value in the payload if it is an object, else None."""
+    import json
+
+    if value is None:
+        return None
+    try:
+        text = bytes(value).decode("utf-8")
+        obj, _ = json.JSONDecoder().raw_decode(text.lstrip())
+    except (ValueError, UnicodeDecodeError):
+        return None
+    return obj if isinstance(obj, dict) else None
+
+
+def single_object(value: bytes | None):
+    """The payload's object when it is exactly one JSON object, else None."""
+    import json
+
+    if value is None:
+        return None
+    try:
+        text = bytes(value).decode("utf-8")
+        obj, end = json.JSONDecoder().raw_decode(text.lstrip())
+    except (ValueError, UnicodeDecodeError):
+        return None
+    return obj if isinstance(obj, dict) and not text.lstrip()[end:].strip() else None
+
+
+def _field(v, kind):
+    import json
+
+    if v is None:
+        return None
+    if kind == "s":
+        return v if isinstance(v, str) else json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+    if kind == "d":
+        if isinstance(v, bool):
+            return None
+        if isinstance(v, (int, float)):
+            return float(v)
+        return _SPECIAL.get(v) if isinstance(v, str) else None
+    if kind == "i":
+        if isinstance(v, bool) or not isinstance(v, int):
+            return None
+        return v if -2**31 <= v < 2**31 else None
+    if kind == "t":
+        if isinstance(v, bool):
+            return None
+        if isinstance(v, int):
+            return dt.datetime.fromtimestamp(v, dt.timezone.utc)
+        if isinstance(v, str):
+            try:
+                ts = dt.datetime.fromisoformat(v)
+            except ValueError:
+                return None
+            return ts.replace(tzinfo=dt.timezone.utc) if ts.tzinfo is None else ts.astimezone(dt.timezone.utc)
+        return None
+    raise ValueError(kind)
+
+
+def decode(topic: str, value: bytes | None) -> dict:
+    obj = first_object(value) or {}
+    return {name: _field(obj.get(name), kind) for name, kind in FEED_TYPES[topic].items()}
+
+
+def decoded(root: str, topic: str, copies_once: bool = False) -> list[dict]:
+    """Decoded messages of one topic, with partition, offset, key and broker_time."""
+    out, seen = [], set()
+    for m in rows(root, "feed_messages"):
+        if m["topic"] != topic:
+            continue
+        ident = (m["key"], m["value"])
+        if copies_once:
+            if ident in seen:
+                continue
+            seen.add(ident)
+        out.append({"partition": m["partition"], "offset": m["offset"], "key": m["key"],
+                    "broker_time": m["timestamp"], **decode(topic, m["value"])})
+    return out
