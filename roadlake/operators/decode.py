@@ -90,7 +90,7 @@ def quarantine_reason(feed_topic: Column, value: Column, decoded_timestamp: Colu
     obj = json_object_map(text)
 
     def string_field(name: str) -> Column:
-        last = F.element_at(F.map_values(F.map_filter(obj, lambda k, v: k == F.lit(name))), -1)
+        last = F.try_element_at(F.map_values(F.map_filter(obj, lambda k, v: k == F.lit(name))), F.lit(-1))
         return F.coalesce(F.schema_of_variant(last) == F.lit("STRING"), F.lit(False))
 
     return (F.when(value.isNull() | ~F.is_valid_utf8(text) | obj.isNull(), F.lit(UNPARSEABLE))
