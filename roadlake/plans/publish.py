@@ -131,7 +131,7 @@ def publish_ticks_stream(spark: SparkSession, root: str, log: MessageLog | None
     Readings are not de-duplicated on the stream: a reading stored twice is sent
     twice, with identical key and value, so consumers can recognise the repeat.
     """
-    from roadlake.streaming.ingest import drain
+    from roadlake.streaming.ingest import AVAILABLE_NOW, drain
 
     use_utc(spark)
     work = fresh_folder(spark, "publish-stream")
@@ -140,7 +140,7 @@ def publish_ticks_stream(spark: SparkSession, root: str, log: MessageLog | None
     stream = (spark.readStream.schema(ticks.schema).option("pathGlobFilter", "ticks.parquet")
               .parquet(root))
     defaulted = P.apply_defaults(stream, table(spark, root, "devices"))
-    query = log.publish_stream(P.envelopes(defaulted), f"{work}/checkpoint")
+    query = log.publish_stream(P.envelopes(defaulted), f"{work}/checkpoint", trigger=AVAILABLE_NOW)
     drain([query])
     if log.kind != "files":
         return P.envelopes(P.apply_defaults(ticks, table(spark, root, "devices")))

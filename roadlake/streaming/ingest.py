@@ -58,11 +58,15 @@ def start_ingest(spark: SparkSession, log: MessageLog, feed: Feed, lake: LakeLay
 def drain(queries: list[StreamingQuery]) -> None:
     """Wait until every query has processed all available input, then stop them all.
 
-    If one fails, the others are stopped and its error is raised.
+    Queries are waited on side by side.  If one fails, the others are stopped and
+    its error is raised.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     try:
-        for q in queries:
-            q.processAllAvailable()
+        with ThreadPoolExecutor(max_workers=max(1, len(queries))) as pool:
+            for future in [pool.submit(q.processAllAvailable) for q in queries]:
+                future.result()
     finally:
         for q in queries:
             if q.isActive:
