@@ -43,17 +43,22 @@ def running_sums(df: DataFrame, keys: list[str], order: str, sums: dict[str, Col
     return d.drop("_blk", *[f"_c_{n}" for n in sums])
 
 
-def previous_row(df: DataFrame, keys: list[str], order: str, cols: list[str],
-                 width: int = SEQ_BLOCK, prefix: str = "prev_") -> DataFrame:
+def previous_row(df: DataFrame, keys: list[str], order: str | list[str], cols: list[str],
+                 width: int = SEQ_BLOCK, prefix: str = "prev_", block_on: str | None = None) -> DataFrame:
     """Add ``prev_<col>`` holding each column of the key's previous row in ``order``
-    (null on a key's first row).  ``order`` must be unique within a key and is itself
-    available as ``prev_<order>`` when listed in ``cols``."""
-    d = df.withColumn("_blk", _block(F.col(order), width))
+    (null on a key's first row).
+
+    ``order`` is a column or a list of columns (lexicographic) that must be unique
+    within a key; blocks are cut on ``block_on`` (default: the first order column),
+    which must be numeric and non-decreasing along the order.
+    """
+    order = [order] if isinstance(order, str) else list(order)
+    d = df.withColumn("_blk", _block(F.col(block_on or order[0]), width))
     last = (d.groupBy(*keys, "_blk")
-            .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("_last")))
+            .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*order)).alias("_last")))
     carry = last.select(*keys, "_blk",
                         F.lag("_last").over(Window.partitionBy(*keys).orderBy("_blk")).alias("_carry"))
-    w = Window.partitionBy(*keys, "_blk").orderBy(order)
+    w = Window.partitionBy(*keys, "_blk").orderBy(*order)
     d = d.join(carry, [*keys, "_blk"], "left").withColumn("_first", F.row_number().over(w) == 1)
     for c in cols:
         d = d.withColumn(prefix + c, F.when(F.col("_first"), F.col("_carry").getField(c))
