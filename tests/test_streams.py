@@ -162,3 +162,22 @@ def test_partition_by_date(spark, root):
     assert got == want
     plan = df.where(F.col("event_date") == "2025-03-04")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "event_date" in plan
+
+
+def test_latest_positions_upserted_on_the_stream(spark, sf001):
+    import os
+    import time
+
+    from roadlake.operators.decode import TRACE, feed_rows
+    from roadlake.sources.feeds import VEHICLE
+
+    folder = tempfile.mkdtemp(prefix="roadlake-positions-")
+    vehicle = spark.read.parquet(os.path.join(sf001, "feed_messages.parquet")).where(F.col("topic") == VEHICLE.topic)
+    for part in vehicle.randomSplit([1.0, 1.0, 1.0], seed=3):
+        part.write.mode("append").parquet(f"{folder}/log")
+        time.sleep(1.1)
+    log = MessageLog.files(f"{folder}/log")
+    rows = feed_rows(log.stream(spark, [VEHICLE.topic], max_files_per_trigger=1), VEHICLE, TRACE)
+    drain([stateful.start_latest_positions(rows, f"{folder}/table", f"{folder}/ckpt", {"availableNow": True})])
+    got = stateful.read_latest_positions(spark, f"{folder}/table")
+    assert spark_rows(got) == spark_rows(M.device_latest_position(spark, sf001))
