@@ -35,6 +35,19 @@ def drop_copies(envelopes: DataFrame) -> DataFrame:
     return envelopes.dropDuplicates(["topic", "key", "value"])
 
 
+def distinct_feed_rows(envelopes: DataFrame, feed: Feed, trace: tuple[str, ...] = ()) -> DataFrame:
+    """The feed's decoded rows with re-sent copies (same key and payload) counted once.
+
+    Messages are decoded first (a narrow projection, pruned to the fields the caller
+    uses) and copies are then recognised by key and a SHA-256 digest of the payload,
+    so the shuffle carries decoded fields and a 32-byte digest, not whole payloads.
+    """
+    env = of_topic(envelopes, feed).withColumn("_payload_digest", F.sha2(F.col("value"), 256))
+    rows = decode_feed(env, feed, tuple(dict.fromkeys((*trace, "key", "_payload_digest"))))
+    kept = rows.dropDuplicates(["key", "_payload_digest"]).drop("_payload_digest")
+    return kept if "key" in trace else kept.drop("key")
+
+
 def decode_feed(envelopes: DataFrame, feed: Feed, trace: tuple[str, ...] = TRACE) -> DataFrame:
     """Decode one feed's messages: trace columns, then the feed's columns in order.
 

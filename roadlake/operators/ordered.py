@@ -10,6 +10,10 @@ one core.  These operators cut each key's order range into fixed-width blocks in
 3. carry totals across block edges with a window over that small block table;
 4. join the per-block carry back on ``(key, block)``.
 
+The input is scanned once: both branches start from the same plan, which adaptive
+execution reuses, because keys are packed into one non-null struct (nulls form a
+group of their own and no inferred filter splits the plan in two).  Only the window
+shuffles whole rows; the block summary shuffles one row per block and task.
 Results equal the single-window computation exactly (integer sums stay integers).
 """
 
@@ -21,26 +25,36 @@ from pyspark.sql import functions as F
 # Default block widths: readings per block for sequence numbers, seconds for time.
 SEQ_BLOCK = 1 << 16
 TIME_BLOCK_SECONDS = 3600
+_NO_BLOCK = -(1 << 62)  # block of rows whose order value is null (they sort first)
 
 
-def _block(order: Column, width: int) -> Column:
-    return F.floor(order / F.lit(width)).cast("long")
+def _blocked(df: DataFrame, keys: list[str], block_on: Column, width: int) -> DataFrame:
+    blk = F.coalesce(F.floor(block_on / F.lit(width)).cast("long"), F.lit(_NO_BLOCK))
+    return df.withColumn("_key", F.struct(*[F.col(k) for k in keys])).withColumn("_blk", blk)
+
+
+def _carry_join(d: DataFrame, carry: DataFrame) -> DataFrame:
+    return d.join(carry, ["_key", "_blk"], "left")
 
 
 def running_sums(df: DataFrame, keys: list[str], order: str, sums: dict[str, Column],
                  width: int = SEQ_BLOCK) -> DataFrame:
     """Add inclusive running sums ``name = sum(expr)`` over each key's rows up to and
     including the current row, in ``order`` (which must be unique within a key)."""
-    d = df.withColumn("_blk", _block(F.col(order), width))
-    totals = d.groupBy(*keys, "_blk").agg(*[F.sum(e).alias(f"_t_{n}") for n, e in sums.items()])
-    before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*keys, "_blk", *[
-        F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_c_{n}") for n in sums])
-    upto = Window.partitionBy(*keys, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    d = d.join(carry, [*keys, "_blk"], "left")
+    d = _blocked(df, keys, F.col(order), width)
+    # Block totals combine map-side: the shuffle carries one row per block and task.
+    totals = d.groupBy("_key", "_blk").agg(*[F.coalesce(F.sum(e), F.lit(0)).alias(f"_t_{n}")
+                                             for n, e in sums.items()])
+    upto = Window.partitionBy("_key", "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     for n, e in sums.items():
-        d = d.withColumn(n, F.col(f"_c_{n}") + F.coalesce(F.sum(e).over(upto), F.lit(0)))
-    return d.drop("_blk", *[f"_c_{n}" for n in sums])
+        d = d.withColumn(f"_r_{n}", F.coalesce(F.sum(e).over(upto), F.lit(0)))
+    before = Window.partitionBy("_key").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select("_key", "_blk", *[
+        F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_c_{n}") for n in sums])
+    d = _carry_join(d, carry)
+    for n in sums:
+        d = d.withColumn(n, F.col(f"_c_{n}") + F.col(f"_r_{n}"))
+    return d.drop("_key", "_blk", *[f"_{p}_{n}" for n in sums for p in ("r", "c")])
 
 
 def previous_row(df: DataFrame, keys: list[str], order: str | list[str], cols: list[str],
@@ -53,44 +67,37 @@ def previous_row(df: DataFrame, keys: list[str], order: str | list[str], cols: l
     which must be numeric and non-decreasing along the order.
     """
     order = [order] if isinstance(order, str) else list(order)
-    d = df.withColumn("_blk", _block(F.col(block_on or order[0]), width))
-    last = (d.groupBy(*keys, "_blk")
-            .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*order)).alias("_last")))
-    carry = last.select(*keys, "_blk",
-                        F.lag("_last").over(Window.partitionBy(*keys).orderBy("_blk")).alias("_carry"))
-    w = Window.partitionBy(*keys, "_blk").orderBy(*order)
-    d = d.join(carry, [*keys, "_blk"], "left").withColumn("_first", F.row_number().over(w) == 1)
+    d = _blocked(df, keys, F.col(block_on or order[0]), width)
+    # Each block's last row, combined map-side: one row per block and task is shuffled.
+    last = d.groupBy("_key", "_blk").agg(
+        F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*order)).alias("_last"))
+    w = Window.partitionBy("_key", "_blk").orderBy(*order)
+    d = d.withColumn("_first", F.row_number().over(w) == 1)
+    for c in cols:
+        d = d.withColumn(f"_lag_{c}", F.lag(c).over(w))
+    carry = last.select("_key", "_blk", F.lag("_last").over(Window.partitionBy("_key").orderBy("_blk"))
+                        .alias("_carry"))
+    d = _carry_join(d, carry)
     for c in cols:
         d = d.withColumn(prefix + c, F.when(F.col("_first"), F.col("_carry").getField(c))
-                         .otherwise(F.lag(c).over(w)))
-    return d.drop("_blk", "_carry", "_first")
+                         .otherwise(F.col(f"_lag_{c}")))
+    return d.drop("_key", "_blk", "_carry", "_first", *[f"_lag_{c}" for c in cols])
 
 
 def sessions(df: DataFrame, keys: list[str], ts: str, gap_seconds: int,
              width: int = TIME_BLOCK_SECONDS) -> DataFrame:
-    """Add ``session`` numbers: a key's rows in time order, a new session at its first
-    row and at every row more than ``gap_seconds`` after the previous one.
+    """Session numbers per key: one row per key and distinct time with ``rows`` (how
+    many input rows share that time) and ``session``.
 
-    Rows with equal times stay in one session: whichever of them comes first, the
-    others follow it with a gap of zero, so the numbering does not depend on tie order.
+    A key's times in order start a new session at the first time and at every time
+    more than ``gap_seconds`` after the previous one.  Rows with equal times always
+    share a session.  Collapsing equal times first (a map-side-combined count) makes
+    the order unique and shrinks what the windows sort.
     """
-    d = df.withColumn("_t", F.unix_micros(F.col(ts)))
-    d = d.withColumn("_blk", _block(F.col("_t"), width * 1_000_000))
-    last = d.groupBy(*keys, "_blk").agg(F.max("_t").alias("_last_t"))
-    carry = last.select(*keys, "_blk",
-                        F.lag("_last_t").over(Window.partitionBy(*keys).orderBy("_blk")).alias("_carry"))
-    w = Window.partitionBy(*keys, "_blk").orderBy("_t")
-    d = d.join(carry, [*keys, "_blk"], "left")
-    d = d.withColumn("_prev", F.when(F.row_number().over(w) == 1, F.col("_carry"))
-                     .otherwise(F.lag("_t").over(w)))
-    d = d.withColumn("_start", (F.col("_prev").isNull() |
-                                ((F.col("_t") - F.col("_prev")) > F.lit(gap_seconds * 1_000_000))).cast("long"))
-    d = d.drop("_carry", "_prev")
-    # Session number = running count of starts, again blocked by time.
-    totals = d.groupBy(*keys, "_blk").agg(F.sum("_start").alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    d = d.join(offsets, [*keys, "_blk"], "left").withColumn(
-        "session", F.col("_off") + F.sum("_start").over(upto))
-    return d.drop("_t", "_blk", "_start", "_off")
+    times = df.groupBy(*keys, ts).agg(F.count(F.lit(1)).alias("rows")).withColumn(
+        "_t", F.unix_micros(F.col(ts)))
+    p = previous_row(times, keys, "_t", ["_t"], width * 1_000_000, prefix="_prev")
+    p = p.withColumn("_start", (F.col("_prev_t").isNull()
+                                | ((F.col("_t") - F.col("_prev_t")) > F.lit(gap_seconds * 1_000_000))).cast("long"))
+    s = running_sums(p, keys, "_t", {"session": F.col("_start")}, width * 1_000_000)
+    return s.drop("_t", "_prev_t", "_start")

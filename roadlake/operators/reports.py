@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roadlake.functions.codec import json_object_map, payload_text, unpack_location
 from roadlake.functions.geo import grid_cell, usable
 from roadlake.functions.text import fold, normalize_condition, strip_space
-from roadlake.operators.decode import decode_all, drop_copies, feed_rows
+from roadlake.operators.decode import decode_all, distinct_feed_rows
 from roadlake.operators.ordered import running_sums, sessions
 from roadlake.sources.feeds import EMERGENCY, FEEDS, GPS, TRAFFIC, VEHICLE, WEATHER
 
@@ -176,7 +176,7 @@ def tick_reassembly(envelopes: DataFrame) -> DataFrame:
               EMERGENCY: [("type", "incident_type"), ("status", "incident_status")]}
     parts, picks = [], []
     for feed, cols in fields.items():
-        rows = feed_rows(drop_copies(envelopes.where(F.col("topic") == feed.topic)), feed)
+        rows = distinct_feed_rows(envelopes, feed)
         rows = rows.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
         rec = F.struct(F.col("id").isNull().alias("_null_id"), F.col("id").alias("_id"),
                        *[F.col(src).alias(out) for src, out in cols])
@@ -207,7 +207,7 @@ def speed_discrepancy(envelopes: DataFrame, width: float = 1.0) -> DataFrame:
     so one huge group is still spread over many tasks.
     """
     def speeds(feed, is_vehicle):
-        rows = feed_rows(drop_copies(envelopes.where(F.col("topic") == feed.topic)), feed)
+        rows = distinct_feed_rows(envelopes, feed)
         return rows.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull()
                           & valid_speed("speed")).select(
             "deviceId", "timestamp", "speed", F.lit(is_vehicle).alias("is_v"))
@@ -356,7 +356,7 @@ def activity_sessions(vehicle: DataFrame, gap_seconds: int = 300) -> DataFrame:
     s = sessions(v, ["deviceId"], "timestamp", gap_seconds)
     return s.groupBy("deviceId", "session").agg(
         F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("messages")).drop("session")
+        F.sum("rows").alias("messages")).drop("session")
 
 
 def conditions(weather: DataFrame) -> DataFrame:

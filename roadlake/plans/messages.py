@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.operators import reports as R
-from roadlake.operators.decode import TRACE, drop_copies, feed_rows
+from roadlake.operators.decode import TRACE, distinct_feed_rows, feed_rows
 from roadlake.session import use_utc
 from roadlake.sources.feeds import EMERGENCY, TRAFFIC, VEHICLE, WEATHER, Feed
 from roadlake.sources.tables import messages, table
@@ -22,8 +22,8 @@ def _log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, root: str, feed: Feed, copies_once: bool) -> DataFrame:
-    env = _log(spark, root).where(F.col("topic") == feed.topic)
-    return feed_rows(drop_copies(env) if copies_once else env, feed, TRACE)
+    env = _log(spark, root)
+    return distinct_feed_rows(env, feed, TRACE) if copies_once else feed_rows(env, feed, TRACE)
 
 
 def delivery_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadlake.functions.geo import usable
 from roadlake.operators import graphs as G
-from roadlake.operators.decode import TRACE, drop_copies, feed_rows
+from roadlake.operators.decode import TRACE, distinct_feed_rows, feed_rows
 from roadlake.operators.journeys import distinct_readings
 from roadlake.operators.spatial import nearest
 from roadlake.session import use_utc
@@ -17,8 +17,8 @@ from roadlake.sources.tables import messages, table
 
 def _sightings(spark: SparkSession, root: str, copies_once: bool) -> DataFrame:
     use_utc(spark)
-    env = messages(spark, root).where(F.col("topic") == TRAFFIC.topic)
-    rows = feed_rows(drop_copies(env) if copies_once else env, TRAFFIC, TRACE)
+    env = messages(spark, root)
+    rows = distinct_feed_rows(env, TRAFFIC, TRACE) if copies_once else feed_rows(env, TRAFFIC, TRACE)
     return rows.where(F.col("deviceId").isNotNull() & F.col("cameraId").isNotNull()
                       & F.col("timestamp").isNotNull())
 

@@ -42,7 +42,7 @@ def test_sessions_any_width(spark, width):
     offsets = [0, 10, 10, 400, 401, 2000, 2000, 2301, 9000, 9300, 9601]
     rows = [("a", t0 + dt.timedelta(seconds=s)) for s in offsets] + [("b", t0)]
     df = spark.createDataFrame(rows, "k string, ts timestamp")
-    got = sessions(df, ["k"], "ts", 300, width).groupBy("k", "session").agg(F.count("*").alias("n"))
+    got = sessions(df, ["k"], "ts", 300, width).groupBy("k", "session").agg(F.sum("rows").alias("n"))
     # Sessions by hand: [0,10,10], [400,401], [2000,2000], [2301], [9000,9300], [9601]; b: [0]
     assert sorted((r.k, r.session, r.n) for r in got.collect()) == [
         ("a", 1, 3), ("a", 2, 2), ("a", 3, 2), ("a", 4, 1), ("a", 5, 2), ("a", 6, 1), ("b", 1, 1)]
