@@ -388,7 +388,10 @@ def canonical_makes(devices: DataFrame) -> DataFrame:
 def registry_mismatches(vehicle: DataFrame, devices: DataFrame) -> DataFrame:
     """Per device and field, messages whose make, model, year or fuel type disagree
     with the registry (text compared trimmed and case-folded; year as an integer)."""
-    v = vehicle.where(F.col("deviceId").isNotNull()).select("deviceId", "make", "model", "year", "fuelType")
+    # Messages collapse map-side to one row per device and reported attribute values,
+    # so the join sees a handful of rows per device, not every message.
+    v = vehicle.where(F.col("deviceId").isNotNull()).groupBy("deviceId", "make", "model", "year", "fuelType").agg(
+        F.count(F.lit(1)).alias("_n"))
     reg = devices.select("deviceId", *[F.col(c).alias(f"_r_{c}") for c in ("make", "model", "year", "fuelType")])
     j = v.join(reg, "deviceId")
     checks = []
@@ -399,5 +402,5 @@ def registry_mismatches(vehicle: DataFrame, devices: DataFrame) -> DataFrame:
     checks.append(F.struct(F.lit("year").alias("field"), F.col("_r_year").cast("string").alias("registry_value"),
                            (F.col("year").isNotNull() & F.col("_r_year").isNotNull()
                             & (F.col("year") != F.col("_r_year"))).alias("bad")))
-    e = j.select("deviceId", F.inline(F.array(*checks))).where(F.col("bad"))
-    return e.groupBy("deviceId", "field", "registry_value").agg(F.count(F.lit(1)).alias("mismatches"))
+    e = j.select("deviceId", "_n", F.inline(F.array(*checks))).where(F.col("bad"))
+    return e.groupBy("deviceId", "field", "registry_value").agg(F.sum("_n").alias("mismatches"))

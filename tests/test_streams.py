@@ -181,3 +181,7 @@ def test_latest_positions_upserted_on_the_stream(spark, sf001):
     drain([stateful.start_latest_positions(rows, f"{folder}/table", f"{folder}/ckpt", {"availableNow": True})])
     got = stateful.read_latest_positions(spark, f"{folder}/table")
     assert spark_rows(got) == spark_rows(M.device_latest_position(spark, sf001))
+
+
+def test_registered_latest_positions_stream(spark, root):
+    assert spark_rows(S.stream_latest_positions(spark, root)) == spark_rows(M.device_latest_position(spark, root))
