@@ -60,8 +60,9 @@ def decode_feed(envelopes: DataFrame, feed: Feed, trace: tuple[str, ...] = TRACE
 
 
 def feed_rows(envelopes: DataFrame, feed: Feed, trace: tuple[str, ...] = ()) -> DataFrame:
-    """The feed table rows of ``envelopes``: exactly what the ingest appends."""
-    return decode_feed(of_topic(envelopes, feed), feed, trace)
+    """The feed table rows of ``envelopes``: exactly what the ingest appends, as a
+    relation named after the feed."""
+    return decode_feed(of_topic(envelopes, feed), feed, trace).alias(feed.name)
 
 
 def decode_all(envelopes: DataFrame, columns: tuple[str, ...] = ("id", "deviceId", "timestamp"),

@@ -30,3 +30,47 @@ def test_ingest_decodes_every_message(spark, topic, folder, sf001, odd):
     want = _bag(brute.decoded(root, topic), columns)
     assert sum(got.values()) == sum(want.values())
     assert got == want, (list((got - want).items())[:3], list((want - got).items())[:3])
+
+
+def test_backfill_refuses_a_root_with_data(spark, sf001, tmp_path):
+    from roadlake.plans.ingest import backfill_traced
+    from roadlake.sources.lake import LakeError, LakeLayout
+
+    lake = LakeLayout(str(tmp_path / "lake"))
+    backfill_traced(spark, sf001, lake)
+    with pytest.raises(LakeError):
+        backfill_traced(spark, sf001, lake)
+
+
+def test_backfill_rows_are_the_decoded_messages(spark, odd):
+    import json
+
+    got = P.backfill_feed_tables(spark, odd).collect()
+    want = {(m["topic"], m["partition"], m["offset"]): brute.decode(m["topic"], m["value"])
+            for m in brute.rows(odd, "feed_messages") if m["topic"] in brute.FEED_TYPES}
+    assert len(got) == len(want)
+    for r in got:
+        rec = json.loads(r.row_json)
+        exp = want[(r.topic, r.partition, r.offset)]
+        assert list(rec) == list(exp)
+        exp = {k: (brute.iso(v) if k == "timestamp" else v) for k, v in exp.items()}
+        assert brute.same(rec, exp)
+
+
+def test_one_failing_query_stops_the_others(spark, tmp_path):
+    from roadlake.streaming.ingest import watch
+
+    healthy = [spark.readStream.format("rate").option("rowsPerSecond", "5").load()
+               .writeStream.format("noop").option("checkpointLocation", str(tmp_path / f"ok{i}")).start()
+               for i in range(4)]
+
+    def explode(df, batch_id):
+        if batch_id >= 1:
+            raise RuntimeError("made-up failure for the test")
+
+    failing = (spark.readStream.format("rate").option("rowsPerSecond", "5").load().writeStream
+               .foreachBatch(explode).option("checkpointLocation", str(tmp_path / "bad"))
+               .trigger(processingTime="1 second").start())
+    with pytest.raises(Exception, match="made-up failure"):
+        watch(spark, [*healthy, failing], poll_seconds=1.0, timeout_seconds=120)
+    assert not any(q.isActive for q in healthy)
