@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadlake.functions.codec import (encode_json, iso_timestamp, json_object, key_bytes, pack_location,
-                                      record_id)
-from roadlake.sources.feeds import (DEVICE_CONSTANTS, EMERGENCY, FEEDS, GPS, INCIDENT_NAMESPACE, TRAFFIC,
-                                    VEHICLE, WEATHER, Feed)
+from roadlake.functions.codec import encode_json, json_object, key_bytes, pack_location, record_id
+from roadlake.sources.feeds import (DEVICE_CONSTANTS, FEEDS, GPS, INCIDENT_NAMESPACE, TRAFFIC, VEHICLE, WEATHER,
+                                    Feed)
 
 # Attributes a reading may lack, with where they come from: (reading column or None,
 # registry column).  The constant in DEVICE_CONSTANTS is the last resort.

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlake.functions.codec import json_object_map, payload_text, unpack_location
-from roadlake.functions.geo import grid_cell, usable
+from roadlake.functions.geo import grid_cell
 from roadlake.functions.text import fold, normalize_condition, strip_space
 from roadlake.operators.decode import decode_all, distinct_feed_rows
 from roadlake.operators.ordered import running_sums, sessions

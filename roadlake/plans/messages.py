@@ -7,7 +7,6 @@ feed's ingest does; "copies count once" reports first drop byte-identical re-sen
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadlake.operators import reports as R
 from roadlake.operators.decode import TRACE, distinct_feed_rows, feed_rows

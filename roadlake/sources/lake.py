@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from roadlake.session import list_names, path_exists
+from roadlake.session import list_names
 
 
 class LakeError(RuntimeError):
@@ -63,6 +63,3 @@ def guard_fresh_root(spark: SparkSession, root: str) -> None:
         if list_names(spark, f"{root.rstrip('/')}/{sub}"):
             raise LakeError(f"lake root {root} already holds {sub}; use a fresh root")
 
-
-__all__ = ["LakeLayout", "LakeError", "guard_sink", "guard_fresh_root", "checkpoint_started",
-           "sink_used", "path_exists"]

@@ -2,8 +2,6 @@
 filters and columns pushed into the scan, one scan for blocked windows, bounded
 broadcasts."""
 
-from pyspark.sql import functions as F
-
 from roadlake.operators.decode import feed_rows
 from roadlake.plans import journeys as J
 from roadlake.plans import messages as M

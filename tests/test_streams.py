@@ -1,11 +1,9 @@
 """Streaming jobs: final outputs against batch jobs and plain-Python restatements,
 including runs split over several micro-batches and restarts."""
 
-import math
 import tempfile
 from collections import Counter, defaultdict
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
