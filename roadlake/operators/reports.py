@@ -137,15 +137,13 @@ def approx_speed_percentiles(vehicle: DataFrame, accuracy: int = 10_000) -> Data
 
 
 def heavy_hitters(traffic: DataFrame, share: float = 0.01) -> DataFrame:
-    """Cameras taking more than ``share`` of all snapshots, with their counts.
+    """Cameras taking more than ``share`` of all snapshots, from a bounded-memory
+    frequent-items summary (at most 2 / share counters per task); each count estimate
+    is at least the exact count and at most ``share / 2`` of all snapshots above it."""
+    from roadlake.operators.sketches import heavy_hitters as frequent
 
-    Counts are exact (zero error), combined map-side, so every camera above the share
-    is reported and none below it; the total is a scalar subquery.
-    """
-    snaps = traffic.where(F.col("cameraId").isNotNull())
-    counts = snaps.groupBy("cameraId").agg(F.count(F.lit(1)).alias("count_estimate"))
-    total = snaps.select(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("count_estimate") > total * F.lit(share)).select("cameraId", "count_estimate")
+    snaps = traffic.where(F.col("cameraId").isNotNull()).select("cameraId")
+    return frequent(snaps, "cameraId", share).select(F.col("item").alias("cameraId"), "count_estimate")
 
 
 def sample_per_topic(envelopes: DataFrame, per_topic: int = 100, seed: int = 42) -> DataFrame:
