@@ -103,3 +103,18 @@ def test_camera_rank_solves_the_rank_equation(spark, root):
     for c in nodes:
         assert abs(got[c] - r[idx[c]]) < 1e-9
     assert abs(sum(got.values()) - 1.0) < 1e-9
+
+
+@pytest.mark.parametrize("cell", [0.001, 0.01, 0.05, 0.5, 5.0])
+def test_nearest_camera_grid_is_exact_at_any_cell_size(spark, sf001, cell):
+    from roadlake.operators.spatial import nearest
+    from roadlake.sources.tables import table
+
+    points = table(spark, sf001, "ticks").where("latitude IS NOT NULL AND longitude IS NOT NULL "
+                                                "AND NOT isnan(latitude) AND NOT isnan(longitude)")
+    points = points.dropDuplicates(["deviceId", "seq"])
+    cams = table(spark, sf001, "cameras")
+    grid = nearest(points, cams, ["deviceId", "seq"], cell=cell)
+    brute_force = nearest(points, cams, ["deviceId", "seq"], limit=1000, cell=1e9)
+    assert Counter(tuple(norm(v) for v in r) for r in grid.collect()) == \
+        Counter(tuple(norm(v) for v in r) for r in brute_force.collect())
