@@ -125,7 +125,8 @@ def publish_ticks(spark: SparkSession, root: str, log: MessageLog | None = None,
     return spark.read.parquet(log.location).select("topic", "key", "value")
 
 
-def publish_ticks_stream(spark: SparkSession, root: str, log: MessageLog | None = None) -> DataFrame:
+def publish_ticks_stream(spark: SparkSession, root: str, log: MessageLog | None = None,
+                         topics: dict[str, str] | None = None) -> DataFrame:
     """The producer run continuously: readings read as a stream, five messages each.
 
     Readings are not de-duplicated on the stream: a reading stored twice is sent
@@ -140,10 +141,10 @@ def publish_ticks_stream(spark: SparkSession, root: str, log: MessageLog | None
     stream = (spark.readStream.schema(ticks.schema).option("pathGlobFilter", "ticks.parquet")
               .parquet(root))
     defaulted = P.apply_defaults(stream, table(spark, root, "devices"))
-    query = log.publish_stream(P.envelopes(defaulted), f"{work}/checkpoint", trigger=AVAILABLE_NOW)
+    query = log.publish_stream(P.envelopes(defaulted, topics), f"{work}/checkpoint", trigger=AVAILABLE_NOW)
     drain([query])
     if log.kind != "files":
-        return P.envelopes(P.apply_defaults(ticks, table(spark, root, "devices")))
+        return P.envelopes(P.apply_defaults(ticks, table(spark, root, "devices")), topics)
     return spark.read.parquet(log.location).select("topic", "key", "value")
 
 

@@ -183,3 +183,36 @@ def test_latest_positions_upserted_on_the_stream(spark, sf001):
 
 def test_registered_latest_positions_stream(spark, root):
     assert spark_rows(S.stream_latest_positions(spark, root)) == spark_rows(M.device_latest_position(spark, root))
+
+
+def test_running_counts_across_batches_and_restart(spark, sf001):
+    import os
+    import time
+
+    folder = tempfile.mkdtemp(prefix="roadlake-counts-")
+    log_df = spark.read.parquet(os.path.join(sf001, "feed_messages.parquet"))
+    parts = log_df.randomSplit([1.0, 1.0, 1.0, 1.0], seed=5)
+    log = MessageLog.files(f"{folder}/log")
+    result, ckpt = f"{folder}/result", f"{folder}/ckpt"
+
+    def run():
+        stream = log.stream(spark, None, max_files_per_trigger=1)
+        drain([stateful.start_running_counts(stream, result, ckpt, {"availableNow": True})])
+
+    for i, part in enumerate(parts):
+        part.write.mode("append").parquet(f"{folder}/log")
+        time.sleep(1.1)
+        if i % 2 == 1:
+            run()
+    from roadlake.streaming.batches import read_latest
+    got = read_latest(spark, result, stateful.RUNNING_COUNTS_SCHEMA)
+    assert spark_rows(got) == spark_rows(S.stream_topic_running_counts(spark, sf001))
+
+
+def test_publish_stream_uses_configured_topics(spark, odd):
+    from roadlake.plans.publish import publish_ticks_stream
+
+    names = {"vehicle_data": "v", "gps_data": "g", "traffic_data": "t", "weather_data": "w",
+             "emergency_data": "e"}
+    got = {r.topic for r in publish_ticks_stream(spark, odd, topics=names).select("topic").distinct().collect()}
+    assert got == set(names.values())
