@@ -22,21 +22,23 @@ from pyspark.sql import functions as F
 SUMMARY_SCHEMA = "item string, count long, decrement long"
 
 
-def _reduce(counts: dict, k: int) -> tuple[dict, int]:
-    if len(counts) <= k:
-        return counts, 0
-    cut = int(np.partition(np.fromiter(counts.values(), dtype=np.int64, count=len(counts)), -(k + 1))[-(k + 1)])
-    return {item: c - cut for item, c in counts.items() if c > cut}, cut
-
-
 def _partition_summary(column: str, k: int):
+    """The per-partition summary function.  It is self-contained (numpy and pandas
+    only), so executors run it without importing this package."""
+    def reduce(counts: dict) -> tuple[dict, int]:
+        if len(counts) <= k:
+            return counts, 0
+        held = np.fromiter(counts.values(), dtype=np.int64, count=len(counts))
+        cut = int(np.partition(held, -(k + 1))[-(k + 1)])
+        return {item: c - cut for item, c in counts.items() if c > cut}, cut
+
     def summarize(batches):
         counts: dict = {}
         decrement = 0
         for pdf in batches:
             for item, c in pdf[column].value_counts(dropna=True).items():
                 counts[item] = counts.get(item, 0) + int(c)
-            counts, cut = _reduce(counts, k)
+            counts, cut = reduce(counts)
             decrement += cut
         rows = pd.DataFrame({"item": list(counts), "count": np.fromiter(counts.values(), dtype=np.int64),
                              "decrement": np.zeros(len(counts), dtype=np.int64)})
