@@ -402,3 +402,21 @@ def registry_mismatches(vehicle: DataFrame, devices: DataFrame) -> DataFrame:
                             & (F.col("year") != F.col("_r_year"))).alias("bad")))
     e = j.select("deviceId", "_n", F.inline(F.array(*checks))).where(F.col("bad"))
     return e.groupBy("deviceId", "field", "registry_value").agg(F.sum("_n").alias("mismatches"))
+
+
+def tick_completeness(envelopes: DataFrame) -> DataFrame:
+    """Per device: ticks seen (distinct event times across the five feeds), ticks with
+    a record from every feed, and per feed the ticks it is missing from.
+
+    One parse of the log serves all feeds; presence is combined map-side per (device,
+    time), then per device.
+    """
+    d = decode_all(envelopes, ("deviceId", "timestamp"), trace=("topic",)).where(
+        F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
+    flags = [F.max((F.col("topic") == f.topic).cast("int")).alias(f"_has_{f.name}") for f in FEEDS]
+    ticks = d.groupBy("deviceId", "timestamp").agg(*flags)
+    present = sum((F.col(f"_has_{f.name}") for f in FEEDS), F.lit(0))
+    per_device = ticks.groupBy("deviceId").agg(
+        F.count(F.lit(1)).alias("ticks"), F.count_if(present == len(FEEDS)).alias("complete"),
+        *[F.count_if(F.col(f"_has_{f.name}") == 0).alias(f"missing_{f.name}") for f in FEEDS])
+    return per_device.withColumn("completeness", F.col("complete") / F.col("ticks"))

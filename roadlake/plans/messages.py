@@ -194,3 +194,9 @@ FROM d LEFT JOIN b ON d.fam = b.fam
 def registry_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
     """Devices whose vehicle messages disagree with the registry on make, model, year or fuel."""
     return R.registry_mismatches(_feed(spark, root, VEHICLE, copies_once=True), table(spark, root, "devices"))
+
+
+def tick_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Per device: how many ticks arrived with all five feed records, and which feeds
+    are missing from how many ticks."""
+    return R.tick_completeness(_log(spark, root))

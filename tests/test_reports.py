@@ -376,3 +376,20 @@ def test_weather_grid(spark, root):
         out.append((a, b, h, len(ds), len({d["deviceId"] for d in ds if d["deviceId"] is not None}),
                     sum(temps) / len(temps) if temps else None, sum(aqi) / len(aqi) if aqi else None, _max(aqi)))
     check(M.weather_grid_hourly(spark, root), out, 4)
+
+
+def test_tick_completeness(spark, root):
+    present = defaultdict(set)
+    for t in TOPICS:
+        for d in brute.decoded(root, t):
+            if d["deviceId"] is not None and d["timestamp"] is not None:
+                present[(d["deviceId"], norm(d["timestamp"]))].add(t)
+    per = defaultdict(list)
+    for (dev, _), feeds in present.items():
+        per[dev].append(feeds)
+    out = []
+    for dev, ticks in per.items():
+        complete = sum(len(f) == 5 for f in ticks)
+        out.append((dev, len(ticks), complete, *[sum(t not in f for f in ticks) for t in TOPICS],
+                    complete / len(ticks)))
+    check(M.tick_completeness(spark, root), out)
