@@ -18,7 +18,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.session import path_exists
 from roadlake.sources.feeds import ENVELOPE, TOPICS
 
 
@@ -95,11 +94,13 @@ class MessageLog:
                 .select(*ENVELOPE.fieldNames()))
 
     def _start_offsets(self, spark: SparkSession, topics, marker: str) -> DataFrame:
-        if not path_exists(spark, f"{marker}/_SUCCESS"):
-            (self.read(spark, topics).groupBy("topic", "partition")
-             .agg(F.max("offset").alias("start_offset"))
-             .write.mode("errorifexists").parquet(marker))
-        return spark.read.parquet(marker)
+        from roadlake.streaming.batches import committed_folders, write_batch
+
+        saved = committed_folders(spark, marker).get(0)
+        if saved is None:
+            cut = self.read(spark, topics).groupBy("topic", "partition").agg(F.max("offset").alias("start_offset"))
+            saved = write_batch(cut, marker, 0)
+        return spark.read.parquet(saved)
 
     # -- publishing ----------------------------------------------------------------
     def publish(self, envelopes: DataFrame, partitions: int = 6) -> None:

@@ -1,10 +1,12 @@
-"""Idempotent micro-batch writes for ``foreachBatch`` sinks.
-
-A micro-batch may be replayed after a failure (same batch id, same input).  Writing
-each batch into its own ``batch=<id>`` folder with overwrite makes the replay replace
-what the first attempt wrote, so every input lands exactly once.  Versioned tables
-(a full state rewritten per batch) use the same layout and are read at their latest
-complete version.
+"""Write-once micro-batch output for ``foreachBatch`` sinks and versioned tables.
+
+A micro-batch may be replayed after a failure (same batch id, same input).  Each batch
+id owns a folder name; a write goes to the first attempt folder not used yet
+(``batch=<id>``, then ``batch=<id>.1``, ...) and commits when Spark writes its
+``_SUCCESS`` marker.  A batch id that already has a committed attempt is not written
+again, so a replay changes nothing, and an attempt left half-written by a crash is
+never read and never deleted.  Versioned tables (a full state per batch) use the same
+layout and are read at their latest committed version.
 """
 
 from __future__ import annotations
@@ -16,44 +18,78 @@ from roadlake.session import list_names, path_exists
 BATCH_PREFIX = "batch="
 
 
-def batch_folder(table: str, batch_id: int) -> str:
-    return f"{table.rstrip('/')}/{BATCH_PREFIX}{batch_id:012d}"
+def batch_folder(table: str, batch_id: int, attempt: int = 0) -> str:
+    base = f"{table.rstrip('/')}/{BATCH_PREFIX}{batch_id:012d}"
+    return base if attempt == 0 else f"{base}.{attempt}"
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch's rows into its own folder (replays overwrite it)."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(batch_folder(table, batch_id))
+def _attempts(spark: SparkSession, table: str) -> dict[int, list[tuple[int, bool]]]:
+    """Per batch id: its attempts as (attempt number, committed), in attempt order."""
+    found: dict[int, list[tuple[int, bool]]] = {}
+    for name in list_names(spark, table):
+        if not name.startswith(BATCH_PREFIX):
+            continue
+        stem, _, attempt = name[len(BATCH_PREFIX):].partition(".")
+        if not stem.isdigit() or (attempt and not attempt.isdigit()):
+            continue
+        committed = path_exists(spark, f"{table.rstrip('/')}/{name}/_SUCCESS")
+        found.setdefault(int(stem), []).append((int(attempt or 0), committed))
+    return {k: sorted(v) for k, v in found.items()}
+
+
+def committed_folders(spark: SparkSession, table: str) -> dict[int, str]:
+    """Per batch id with a committed attempt: the folder of its first committed attempt."""
+    out = {}
+    for batch_id, attempts in _attempts(spark, table).items():
+        done = [a for a, ok in attempts if ok]
+        if done:
+            out[batch_id] = batch_folder(table, batch_id, done[0])
+    return dict(sorted(out.items()))
 
 
 def committed_batches(spark: SparkSession, table: str) -> list[int]:
-    """Ids of batch folders that finished writing (they hold ``_SUCCESS``)."""
-    ids = []
-    for name in list_names(spark, table):
-        if name.startswith(BATCH_PREFIX) and path_exists(spark, f"{table}/{name}/_SUCCESS"):
-            ids.append(int(name[len(BATCH_PREFIX):]))
-    return sorted(ids)
+    """Ids of batches with a committed attempt, in order."""
+    return list(committed_folders(spark, table))
+
+
+def free_attempt(spark: SparkSession, table: str, batch_id: int) -> str:
+    """The first attempt folder of ``batch_id`` that does not exist yet."""
+    attempts = _attempts(spark, table).get(batch_id, [])
+    return batch_folder(table, batch_id, max((a for a, _ in attempts), default=-1) + 1)
+
+
+def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> str:
+    """Write one batch's rows once; returns the committed folder for ``batch_id``."""
+    spark = df.sparkSession
+    attempts = _attempts(spark, table).get(batch_id, [])
+    for attempt, ok in attempts:
+        if ok:
+            return batch_folder(table, batch_id, attempt)
+    target = free_attempt(spark, table, batch_id)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
+    return target
 
 
 def read_appended(spark: SparkSession, table: str, schema) -> DataFrame:
     """All committed batches of an append-only batch-folder table."""
-    ids = committed_batches(spark, table)
-    if not ids:
+    folders = list(committed_folders(spark, table).values())
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[batch_folder(table, i) for i in ids])
+    return spark.read.schema(schema).parquet(*folders)
 
 
-def previous_version(spark: SparkSession, table: str, batch_id: int) -> int | None:
-    """Latest committed version written by a batch before ``batch_id``."""
-    older = [i for i in committed_batches(spark, table) if i < batch_id]
+def previous_version(spark: SparkSession, table: str, batch_id: int) -> str | None:
+    """Folder of the latest committed version written by a batch before ``batch_id``."""
+    older = [f for i, f in committed_folders(spark, table).items() if i < batch_id]
     return older[-1] if older else None
 
 
 def read_latest(spark: SparkSession, table: str, schema) -> DataFrame:
     """The latest committed version of a versioned table (empty if none yet)."""
-    ids = committed_batches(spark, table)
-    if not ids:
+    folders = list(committed_folders(spark, table).values())
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(batch_folder(table, ids[-1]))
+    return spark.read.schema(schema).parquet(folders[-1])

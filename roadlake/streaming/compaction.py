@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.sources.lake import LakeLayout
-from roadlake.streaming.batches import batch_folder, committed_batches
+from roadlake.streaming.batches import committed_folders, free_attempt
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -37,8 +37,8 @@ def _size_bytes(spark: SparkSession, path: str) -> int:
 
 
 def _latest(spark: SparkSession, lake: LakeLayout, topic: str) -> str | None:
-    versions = committed_batches(spark, _compacted(lake, topic))
-    return batch_folder(_compacted(lake, topic), versions[-1]) if versions else None
+    versions = committed_folders(spark, _compacted(lake, topic))
+    return list(versions.values())[-1] if versions else None
 
 
 def _pending(spark: SparkSession, lake: LakeLayout, topic: str, version: str | None) -> DataFrame:
@@ -64,8 +64,8 @@ def compact(spark: SparkSession, lake: LakeLayout, topic: str,
             target_file_bytes: int = TARGET_FILE_BYTES) -> str:
     """Write a new compacted version of a feed table; returns its folder."""
     folder = _compacted(lake, topic)
-    versions = committed_batches(spark, folder)
-    previous = batch_folder(folder, versions[-1]) if versions else None
+    versions = committed_folders(spark, folder)
+    previous = list(versions.values())[-1] if versions else None
     pending = _pending(spark, lake, topic, previous).persist()
     try:
         rows = pending.drop("_file")
@@ -76,7 +76,8 @@ def compact(spark: SparkSession, lake: LakeLayout, topic: str,
             manifest = spark.read.parquet(f"{previous}/_manifest").unionByName(manifest).distinct()
             total += _size_bytes(spark, f"{previous}/rows")
         files = max(1, math.ceil(total / target_file_bytes))
-        target = batch_folder(folder, (versions[-1] + 1) if versions else 0)
+        # A crashed attempt at this version is left as it is; a new attempt folder is used.
+        target = free_attempt(spark, folder, (max(versions) + 1) if versions else 0)
         rows.repartition(files).write.mode("errorifexists").parquet(f"{target}/rows")
         manifest.coalesce(1).write.mode("errorifexists").parquet(f"{target}/_manifest")
         # The version's marker comes last: until it exists, readers keep the old one.
