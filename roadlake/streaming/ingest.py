@@ -41,15 +41,19 @@ def start_feed_sink(rows: DataFrame, output: str, checkpoint: str,
 def start_ingest(spark: SparkSession, log: MessageLog, feed: Feed, lake: LakeLayout,
                  trigger: dict | None = None, starting: str = "earliest",
                  trace: tuple[str, ...] = (), partition_by: tuple[str, ...] = (),
-                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+                 max_files_per_trigger: int | None = None,
+                 max_offsets_per_trigger: int | None = None) -> StreamingQuery:
     """Start the ingest of one feed into ``lake``; returns the running query.
 
     ``trace`` adds envelope columns (e.g. ``partition``, ``offset``) before the feed's
-    columns so every row traces to one message.
+    columns so every row traces to one message.  ``max_offsets_per_trigger`` (Kafka) and
+    ``max_files_per_trigger`` (envelope files) bound a micro-batch, so a backlog is
+    worked off in batches of known size rather than in one.
     """
     stream = log.stream(spark, [feed.topic], starting=starting,
                         start_marker=lake.state(f"start-offsets/{feed.topic}"),
-                        max_files_per_trigger=max_files_per_trigger)
+                        max_files_per_trigger=max_files_per_trigger,
+                        max_offsets_per_trigger=max_offsets_per_trigger)
     rows = feed_rows(stream, feed, trace)
     return start_feed_sink(rows, lake.data(feed.topic), lake.checkpoint(feed.topic), trigger,
                            partition_by, query_name=None)
@@ -102,7 +106,8 @@ def watch(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: floa
 def ingest_all(spark: SparkSession, log: MessageLog, lake: LakeLayout,
                feeds: tuple[Feed, ...] = FEEDS, trigger: dict | None = None,
                starting: str = "earliest", until_caught_up: bool = False,
-               timeout_seconds: float | None = None) -> list[StreamingQuery]:
+               timeout_seconds: float | None = None,
+               max_offsets_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Run the five feed ingests side by side under one lake root.
 
     Long-running by default (a micro-batch every 5 seconds, blocking until one query
@@ -112,7 +117,8 @@ def ingest_all(spark: SparkSession, log: MessageLog, lake: LakeLayout,
     queries = []
     try:
         for feed in feeds:
-            queries.append(start_ingest(spark, log, feed, lake, trigger, starting))
+            queries.append(start_ingest(spark, log, feed, lake, trigger, starting,
+                                        max_offsets_per_trigger=max_offsets_per_trigger))
     except Exception:
         for q in queries:
             q.stop()
