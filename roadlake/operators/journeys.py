@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.functions.geo import has_arrived, haversine_km, usable
-from roadlake.operators.ordered import SEQ_BLOCK, previous_row, running_sums
+from roadlake.operators.ordered import SEQ_BLOCK, asof_join, previous_row, running_sums
 from roadlake.sources.feeds import DESTINATION, ORIGIN
 
 KEY = "deviceId"
@@ -163,3 +163,27 @@ def interpolate_routes(trips: DataFrame, steps: int = 100) -> DataFrame:
         "trip_id", F.col("step").cast("int").alias("step"),
         (F.col("origin_lat") + k * ((F.col("dest_lat") - F.col("origin_lat")) / n)).alias("latitude"),
         (F.col("origin_lon") + k * ((F.col("dest_lon") - F.col("origin_lon")) / n)).alias("longitude"))
+
+
+def trip_progress(readings: DataFrame, trips: DataFrame) -> DataFrame:
+    """Each positioned reading with its planned trip and how far along it the device is.
+
+    The trip is the device's latest trip departed at or before the reading (an as-of
+    join on device and time).  ``progress`` is the reading's position projected onto
+    the straight origin-destination line, as a fraction clamped to [0, 1] (null when
+    origin and destination coincide or a coordinate is missing); ``off_route_km`` is the
+    great-circle distance to that projected point and ``remaining_km`` the distance to
+    the destination.  Readings before any departure keep their row with nulls.
+    """
+    r = readings.where(usable("latitude", "longitude") & F.col("timestamp").isNotNull()).select(
+        KEY, ORDER, "timestamp", "latitude", "longitude")
+    plans = ["trip_id", "origin_lat", "origin_lon", "dest_lat", "dest_lon"]
+    j = asof_join(r, trips, [KEY], "timestamp", "departure", plans)
+    dx, dy = F.col("dest_lat") - F.col("origin_lat"), F.col("dest_lon") - F.col("origin_lon")
+    length2 = dx * dx + dy * dy
+    raw = ((F.col("latitude") - F.col("origin_lat")) * dx + (F.col("longitude") - F.col("origin_lon")) * dy) / length2
+    frac = F.when(length2 > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), raw)))
+    on_lat, on_lon = F.col("origin_lat") + frac * dx, F.col("origin_lon") + frac * dy
+    return j.select(KEY, ORDER, "timestamp", "trip_id", frac.alias("progress"),
+                    haversine_km("latitude", "longitude", on_lat, on_lon).alias("off_route_km"),
+                    haversine_km("latitude", "longitude", "dest_lat", "dest_lon").alias("remaining_km"))

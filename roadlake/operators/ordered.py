@@ -101,3 +101,35 @@ def sessions(df: DataFrame, keys: list[str], ts: str, gap_seconds: int,
                                 | ((F.col("_t") - F.col("_prev_t")) > F.lit(gap_seconds * 1_000_000))).cast("long"))
     s = running_sums(p, keys, "_t", {"session": F.col("_start")}, width * 1_000_000)
     return s.drop("_t", "_prev_t", "_start")
+
+
+def asof_join(left: DataFrame, right: DataFrame, keys: list[str], left_time: str, right_time: str,
+              right_cols: list[str], width: int = TIME_BLOCK_SECONDS * 24) -> DataFrame:
+    """For each left row, the right row of the same key with the greatest
+    ``right_time <= left_time`` (its ``right_cols`` added, null when there is none).
+
+    Both sides are stacked into one time-ordered relation and each left row takes the
+    last right row before it: inside (key, block) windows, then across blocks through a
+    per-block carry, so a busy key is spread over many tasks.  At equal times the
+    right row counts.  ``right_time`` must be unique within a key.
+    """
+    cols = [c for c in left.columns]
+    rec = F.struct(F.col(right_time).alias("_rt"), *[F.col(c) for c in right_cols]).alias("_rec")
+    l = left.select(*cols, F.unix_micros(F.col(left_time)).alias("_t"), F.lit(1).alias("_side"),
+                    F.lit(None).cast(right.select(rec).schema["_rec"].dataType).alias("_rec"))
+    r = right.where(F.col(right_time).isNotNull()).select(
+        *[F.col(k) for k in keys], *[F.lit(None).cast(left.schema[c].dataType).alias(c) for c in cols if c not in keys],
+        F.unix_micros(F.col(right_time)).alias("_t"), F.lit(0).alias("_side"), rec)
+    both = _blocked(l.unionByName(r.select(*l.columns)), keys, F.col("_t"), width * 1_000_000)
+    # Per block (map-side combined): its last right row, or null when it has none, so
+    # blocks holding only left rows still receive the carry from earlier blocks.
+    blocks = both.groupBy("_key", "_blk").agg(
+        F.max_by(F.when(F.col("_side") == 0, F.col("_rec")),
+                 F.when(F.col("_side") == 0, F.col("_t"))).alias("_last"))
+    carry = blocks.select("_key", "_blk", F.last("_last", ignorenulls=True).over(
+        Window.partitionBy("_key").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    upto = Window.partitionBy("_key", "_blk").orderBy("_t", "_side").rowsBetween(Window.unboundedPreceding, 0)
+    d = both.withColumn("_inblk", F.last("_rec", ignorenulls=True).over(upto))
+    d = d.where(F.col("_side") == 1).join(carry, ["_key", "_blk"], "left")
+    match = F.coalesce(F.col("_inblk"), F.col("_carry"))
+    return d.select(*cols, *[match.getField(c).alias(c) for c in right_cols])

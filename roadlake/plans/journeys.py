@@ -178,3 +178,9 @@ SELECT trip_id, CAST(k AS INTEGER) AS step,
 FROM trips, range(1, 101) AS t(k)
 WHERE origin_lat IS NOT NULL AND origin_lon IS NOT NULL AND dest_lat IS NOT NULL AND dest_lon IS NOT NULL
 """
+
+
+def trip_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Each positioned reading matched to its device's current planned trip, with the
+    fraction of the route covered, distance off the route and distance still to go."""
+    return J.trip_progress(_readings(spark, root), table(spark, root, "trips"))

@@ -46,3 +46,23 @@ def test_sessions_any_width(spark, width):
     # Sessions by hand: [0,10,10], [400,401], [2000,2000], [2301], [9000,9300], [9601]; b: [0]
     assert sorted((r.k, r.session, r.n) for r in got.collect()) == [
         ("a", 1, 3), ("a", 2, 2), ("a", 3, 2), ("a", 4, 1), ("a", 5, 2), ("a", 6, 1), ("b", 1, 1)]
+
+
+@pytest.mark.parametrize("width", [1, 3, 50, 1 << 20])
+def test_asof_join_any_width(spark, width):
+    from roadlake.operators.ordered import asof_join
+
+    t0 = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
+
+    def at(seconds):
+        return t0 + dt.timedelta(seconds=seconds)
+
+    left = spark.createDataFrame([("a", 1, at(5)), ("a", 2, at(10)), ("a", 3, at(200)), ("a", 4, at(2)),
+                                  ("b", 1, at(7)), ("c", 1, at(1)), ("a", 5, None)],
+                                 "k string, n long, ts timestamp")
+    right = spark.createDataFrame([("a", 10, at(3)), ("a", 11, at(10)), ("a", 12, at(150)), ("b", 20, at(8)),
+                                   ("a", 13, None)], "k string, trip long, dep timestamp")
+    got = asof_join(left, right, ["k"], "ts", "dep", ["trip", "dep"], width=width)
+    rows = {(r.k, r.n): r.trip for r in got.collect()}
+    assert rows == {("a", 1): 10, ("a", 2): 11, ("a", 3): 12, ("a", 4): None, ("b", 1): None,
+                    ("c", 1): None, ("a", 5): None}
