@@ -420,3 +420,27 @@ def tick_completeness(envelopes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("ticks"), F.count_if(present == len(FEEDS)).alias("complete"),
         *[F.count_if(F.col(f"_has_{f.name}") == 0).alias(f"missing_{f.name}") for f in FEEDS])
     return per_device.withColumn("completeness", F.col("complete") / F.col("ticks"))
+
+
+def vehicle_weather_asof(vehicle: DataFrame, weather: DataFrame) -> DataFrame:
+    """Each vehicle message with its device's latest weather reading at or before it.
+
+    Weather readings sharing a device and time are reduced to the one with the smallest
+    id (null ids last) first, so the as-of match is well defined.  ``weather_age_s`` is
+    how old that reading is; messages without an earlier reading keep nulls.
+    """
+    from roadlake.operators.ordered import asof_join
+
+    v = vehicle.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull()).select(
+        "partition", "offset", "deviceId", "timestamp", "speed")
+    w = weather.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
+    pick = F.min(F.struct(F.col("id").isNull().alias("_no_id"), F.col("id").alias("_id"), "temperature",
+                          "weatherCondition", "precipitation"))
+    w = w.groupBy("deviceId", F.col("timestamp").alias("weather_time")).agg(pick.alias("_w")).select(
+        "deviceId", "weather_time", F.col("_w.temperature").alias("temperature"),
+        F.col("_w.weatherCondition").alias("weather_condition"), F.col("_w.precipitation").alias("precipitation"))
+    j = asof_join(v, w, ["deviceId"], "timestamp", "weather_time",
+                  ["weather_time", "temperature", "weather_condition", "precipitation"])
+    age = (F.unix_micros("timestamp") - F.unix_micros("weather_time")) / F.lit(1_000_000.0)
+    return j.select("partition", "offset", "deviceId", "timestamp", "speed", "weather_time", age.alias("weather_age_s"),
+                    "temperature", "weather_condition", "precipitation")

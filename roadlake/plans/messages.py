@@ -200,3 +200,9 @@ def tick_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Per device: how many ticks arrived with all five feed records, and which feeds
     are missing from how many ticks."""
     return R.tick_completeness(_log(spark, root))
+
+
+def vehicle_weather_asof(spark: SparkSession, root: str) -> DataFrame:
+    """Every vehicle message enriched with its device's most recent weather reading."""
+    return R.vehicle_weather_asof(_feed(spark, root, VEHICLE, copies_once=True),
+                                  _feed(spark, root, WEATHER, copies_once=True))

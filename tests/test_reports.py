@@ -393,3 +393,29 @@ def test_tick_completeness(spark, root):
         out.append((dev, len(ticks), complete, *[sum(t not in f for f in ticks) for t in TOPICS],
                     complete / len(ticks)))
     check(M.tick_completeness(spark, root), out)
+
+
+def test_vehicle_weather_asof(spark, root):
+    weather = defaultdict(dict)
+    for d in brute.decoded(root, "weather_data", copies_once=True):
+        if d["deviceId"] is None or d["timestamp"] is None:
+            continue
+        key = norm(d["timestamp"])
+        rank = (d["id"] is None, d["id"] or "")
+        cur = weather[d["deviceId"]].get(key)
+        if cur is None or rank < cur[0]:
+            weather[d["deviceId"]][key] = (rank, d)
+    out = []
+    for v in brute.decoded(root, "vehicle_data", copies_once=True):
+        if v["deviceId"] is None or v["timestamp"] is None:
+            continue
+        t = norm(v["timestamp"])
+        earlier = [k for k in weather[v["deviceId"]] if k <= t]
+        if earlier:
+            w = weather[v["deviceId"]][max(earlier)][1]
+            out.append((v["partition"], v["offset"], v["deviceId"], v["timestamp"], v["speed"], w["timestamp"],
+                        (t - max(earlier)) / 1e6, w["temperature"], w["weatherCondition"], w["precipitation"]))
+        else:
+            out.append((v["partition"], v["offset"], v["deviceId"], v["timestamp"], v["speed"],
+                        None, None, None, None, None))
+    check(M.vehicle_weather_asof(spark, root), out)
