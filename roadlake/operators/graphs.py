@@ -36,26 +36,32 @@ def convoy_links(sightings: DataFrame, within_seconds: int = 60, block_seconds:
                          F.greatest("deviceId", "prev_deviceId").alias("b")).distinct()
 
 
-def connected_components(links: DataFrame, max_rounds: int = 1000, checkpoint_every: int = 1) -> DataFrame:
-    """``vertex, component`` (the smallest vertex id of its component) by iterated
-    min-label propagation; stops when no label changes."""
+def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """``vertex, component`` (the smallest vertex id of its component).
+
+    Each round every vertex takes the smallest label among itself and its neighbours,
+    then jumps to its label's own label (pointer jumping), which shortens label chains
+    geometrically, so long paths converge in about log(diameter) rounds rather than
+    one round per hop.  Every round is a join and an aggregate, checkpointed; it stops
+    when no label changes.
+    """
     edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        links.select(F.col("b").alias("src"), F.col("a").alias("dst"))).persist()
-    labels = edges.select(F.col("src").alias("vertex")).distinct().withColumn("label", F.col("vertex"))
-    labels = _cut_lineage(labels)
-    for i in range(max_rounds):
+        links.select(F.col("b").alias("src"), F.col("a").alias("dst")))
+    edges = _cut_lineage(edges)
+    labels = _cut_lineage(edges.select(F.col("src").alias("vertex")).distinct().withColumn("label", F.col("vertex")))
+    for _ in range(max_rounds):
         offers = edges.join(labels.withColumnRenamed("vertex", "src"), "src").select(
             F.col("dst").alias("vertex"), F.col("label").alias("offer"))
-        best = offers.groupBy("vertex").agg(F.min("offer").alias("offer"))
-        new = labels.join(best, "vertex", "left").select(
-            "vertex", F.least("label", F.coalesce("offer", "label")).alias("label"))
-        new = _cut_lineage(new) if (i + 1) % checkpoint_every == 0 else new.persist()
+        hooked = labels.unionByName(offers.withColumnRenamed("offer", "label")).groupBy("vertex").agg(
+            F.min("label").alias("label"))
+        jumped = hooked.join(hooked.select(F.col("vertex").alias("label"), F.col("label").alias("_up")), "label",
+                             "left").select("vertex", F.least("label", F.coalesce("_up", "label")).alias("label"))
+        new = _cut_lineage(jumped)
         changed = new.join(labels.withColumnRenamed("label", "old"), "vertex").where(
             F.col("label") != F.col("old")).limit(1).count()
         labels = new
         if changed == 0:
             break
-    edges.unpersist()
     return labels.select("vertex", F.col("label").alias("component"))
 
 

@@ -118,3 +118,20 @@ def test_nearest_camera_grid_is_exact_at_any_cell_size(spark, sf001, cell):
     brute_force = nearest(points, cams, ["deviceId", "seq"], limit=1000, cell=1e9)
     assert Counter(tuple(norm(v) for v in r) for r in grid.collect()) == \
         Counter(tuple(norm(v) for v in r) for r in brute_force.collect())
+
+
+def test_components_of_long_chains_and_stars(spark):
+    from roadlake.operators.graphs import connected_components
+
+    # Made-up graph: a 300-vertex path given in shuffled order, a star, and a pair.
+    import random
+
+    chain = [(f"p{i:04d}", f"p{i + 1:04d}") for i in range(299)]
+    random.Random(1).shuffle(chain)
+    star = [("s-hub", f"s{i:03d}") for i in range(50)]
+    links = chain + star + [("x1", "x2")]
+    df = spark.createDataFrame([(min(a, b), max(a, b)) for a, b in links], "a string, b string")
+    got = {r.vertex: r.component for r in connected_components(df).collect()}
+    assert {v: c for v, c in got.items() if v.startswith("p")} == {f"p{i:04d}": "p0000" for i in range(300)}
+    assert {c for v, c in got.items() if v.startswith("s")} == {"s-hub"}
+    assert got["x1"] == got["x2"] == "x1"
