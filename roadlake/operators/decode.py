@@ -26,15 +26,6 @@ def of_topic(envelopes: DataFrame, feed: Feed) -> DataFrame:
     return envelopes.where(F.col("topic") == feed.topic)
 
 
-def drop_copies(envelopes: DataFrame) -> DataFrame:
-    """One message per group of byte-identical (topic, key, value) re-sends.
-
-    The hash aggregate combines copies map-side before the shuffle, so a record sent
-    many times costs one row per task in the exchange.
-    """
-    return envelopes.dropDuplicates(["topic", "key", "value"])
-
-
 def distinct_feed_rows(envelopes: DataFrame, feed: Feed, trace: tuple[str, ...] = ()) -> DataFrame:
     """The feed's decoded rows with re-sent copies (same key and payload) counted once.
 

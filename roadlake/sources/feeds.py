@@ -71,8 +71,6 @@ ORIGIN = (40.7934, 77.8600)
 DESTINATION = (40.7128, 74.0060)
 
 # Kafka's envelope columns, as a Kafka source delivers them.
-ENVELOPE_DDL = ("key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
-                "timestamp TIMESTAMP, timestampType INT")
 ENVELOPE = StructType([
     StructField("key", BinaryType()), StructField("value", BinaryType()),
     StructField("topic", StringType()), StructField("partition", IntegerType()),
