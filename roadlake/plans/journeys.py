@@ -184,3 +184,27 @@ def trip_progress(spark: SparkSession, root: str) -> DataFrame:
     """Each positioned reading matched to its device's current planned trip, with the
     fraction of the route covered, distance off the route and distance still to go."""
     return J.trip_progress(_readings(spark, root), table(spark, root, "trips"))
+
+
+TRIP_PROGRESS_SQL = """
+WITH r AS (SELECT DISTINCT ON (deviceId, seq) deviceId, seq, timestamp, latitude, longitude FROM ticks
+           WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
+             AND timestamp IS NOT NULL),
+t AS (SELECT * FROM trips WHERE departure IS NOT NULL),
+j AS (SELECT r.*, t.trip_id, t.origin_lat, t.origin_lon, t.dest_lat, t.dest_lon,
+             t.dest_lat - t.origin_lat AS dx, t.dest_lon - t.origin_lon AS dy
+      FROM r ASOF LEFT JOIN t ON r.deviceId = t.deviceId AND r.timestamp >= t.departure),
+f AS (SELECT *, CASE WHEN dx * dx + dy * dy > 0 THEN
+                  least(1.0, greatest(0.0, ((latitude - origin_lat) * dx + (longitude - origin_lon) * dy)
+                                            / (dx * dx + dy * dy))) END AS progress FROM j)
+SELECT deviceId, seq, timestamp, trip_id, progress,
+       2 * 6371.0 * asin(least(1.0, sqrt(
+         pow(sin((radians(origin_lat + progress * dx) - radians(latitude)) / 2), 2)
+         + cos(radians(latitude)) * cos(radians(origin_lat + progress * dx))
+           * pow(sin((radians(origin_lon + progress * dy) - radians(longitude)) / 2), 2)))) AS off_route_km,
+       2 * 6371.0 * asin(least(1.0, sqrt(
+         pow(sin((radians(dest_lat) - radians(latitude)) / 2), 2)
+         + cos(radians(latitude)) * cos(radians(dest_lat))
+           * pow(sin((radians(dest_lon) - radians(longitude)) / 2), 2)))) AS remaining_km
+FROM f
+"""

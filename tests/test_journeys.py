@@ -16,6 +16,7 @@ CASES = [
     (P.reporting_gaps, P.REPORTING_GAPS_SQL),
     (P.device_daily_distance, P.DEVICE_DAILY_DISTANCE_SQL),
     (P.interpolate_routes, P.INTERPOLATE_ROUTES_SQL),
+    (P.trip_progress, P.TRIP_PROGRESS_SQL),
 ]
 
 
