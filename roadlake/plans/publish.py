@@ -11,7 +11,7 @@ from roadlake.operators.decode import feed_rows
 from roadlake.operators.journeys import distinct_readings
 from roadlake.session import fresh_folder, use_utc
 from roadlake.sources.feeds import INCIDENT_NAMESPACE, TOPICS, VEHICLE
-from roadlake.sources.tables import table
+from roadlake.sources.tables import stream_table, table
 from roadlake.sources.transport import MessageLog
 
 # Record-id namespaces: the five topics, then emergency incidents.
@@ -138,8 +138,7 @@ def publish_ticks_stream(spark: SparkSession, root: str, log: MessageLog | None
     work = fresh_folder(spark, "publish-stream")
     log = log or MessageLog.files(f"{work}/messages")
     ticks = table(spark, root, "ticks")
-    stream = (spark.readStream.schema(ticks.schema).option("pathGlobFilter", "ticks.parquet")
-              .parquet(root))
+    stream = stream_table(spark, root, "ticks")
     defaulted = P.apply_defaults(stream, table(spark, root, "devices"))
     query = log.publish_stream(P.envelopes(defaulted, topics), f"{work}/checkpoint", trigger=AVAILABLE_NOW)
     drain([query])

@@ -69,6 +69,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists and is a directory."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside ``path`` (empty when it is missing)."""
     jvm = spark.sparkContext._jvm
@@ -79,5 +87,5 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
-__all__ = ["build_session", "use_utc", "checkpoint_root", "fresh_folder", "path_exists",
+__all__ = ["build_session", "use_utc", "checkpoint_root", "fresh_folder", "path_exists", "is_directory",
            "list_names"]

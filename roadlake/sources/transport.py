@@ -39,11 +39,18 @@ class MessageLog:
         return cls("files", folder.rstrip("/"), file_glob, {})
 
     # -- reading -------------------------------------------------------------------
-    def _file_reader(self, reader):
+    def _file_source(self, spark: SparkSession, reader):
+        """Reader and path: a named table that is a folder is read whole; a single file
+        is picked out of its parent folder by name (streams read folders)."""
+        from roadlake.session import is_directory
+
         reader = reader.schema(ENVELOPE)
-        if self.file_glob:
-            reader = reader.option("pathGlobFilter", self.file_glob)
-        return reader
+        if not self.file_glob:
+            return reader, self.location
+        named = f"{self.location}/{self.file_glob}"
+        if is_directory(spark, named):
+            return reader, named
+        return reader.option("pathGlobFilter", self.file_glob), self.location
 
     def _kafka_reader(self, reader, topics):
         reader = (reader.format("kafka").option("kafka.bootstrap.servers", self.location)
@@ -57,7 +64,8 @@ class MessageLog:
         if self.kind == "kafka":
             return (self._kafka_reader(spark.read, topics).option("startingOffsets", "earliest")
                     .option("endingOffsets", "latest").load())
-        df = self._file_reader(spark.read).parquet(self.location)
+        reader, path = self._file_source(spark, spark.read)
+        df = reader.parquet(path)
         return df if topics is None else df.where(F.col("topic").isin(list(topics)))
 
     def stream(self, spark: SparkSession, topics: tuple[str, ...] | list[str] | None = TOPICS,
@@ -77,10 +85,10 @@ class MessageLog:
             if max_offsets_per_trigger:
                 reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
             return reader.load()
-        reader = self._file_reader(spark.readStream)
+        reader, path = self._file_source(spark, spark.readStream)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        df = reader.parquet(self.location)
+        df = reader.parquet(path)
         if topics is not None:
             df = df.where(F.col("topic").isin(list(topics)))
         if starting == "earliest":

@@ -216,3 +216,54 @@ def test_publish_stream_uses_configured_topics(spark, odd):
              "emergency_data": "e"}
     got = {r.topic for r in publish_ticks_stream(spark, odd, topics=names).select("topic").distinct().collect()}
     assert got == set(names.values())
+
+
+def test_closed_weather_windows_equal_the_batch_aggregates(spark, root):
+    stream = S.stream_weather_windows(spark, root).drop("window_end")
+    batch = M.weather_hourly_by_device(spark, root)
+    keys = stream.select("deviceId", "window_start")
+    assert stream.count() > 0 or batch.count() == 0
+    assert spark_rows(stream) == spark_rows(batch.join(keys, ["deviceId", "window_start"], "left_semi"))
+
+
+def test_device_sessions_close_after_five_idle_minutes(spark, tmp_path):
+    import datetime as dt
+
+    # Made-up vehicle messages: device a at 0, 60, 200 s (one session), then 900, 950 s
+    # (a second), then 5000 s, which moves the watermark past both; b once at 100 s;
+    # one message is sent twice.
+    t0 = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
+    times = [("a", 0), ("a", 60), ("a", 200), ("a", 900), ("a", 950), ("b", 100), ("a", 5000)]
+    rows = []
+    for i, (dev, s) in enumerate(times):
+        ts = (t0 + dt.timedelta(seconds=s)).strftime("%Y-%m-%dT%H:%M:%S")
+        value = f'{{"id": "m{i}", "deviceId": "{dev}", "timestamp": "{ts}"}}'.encode()
+        rows.append((f"m{i}".encode(), value, "vehicle_data", 0, i, t0, 0))
+    rows.append(rows[1][:4] + (99,) + rows[1][5:])
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    folder = str(tmp_path / "log")
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/feed_messages.parquet")
+    got = sorted((r.deviceId, r.first_time, r.last_time, r.messages)
+                 for r in S.stream_device_sessions(spark, folder).collect())
+    at = [t0 + dt.timedelta(seconds=s) for s in (0, 200, 900, 950, 100)]
+    assert [(d, a.astimezone(dt.timezone.utc), b.astimezone(dt.timezone.utc), n) for d, a, b, n in got] == [
+        ("a", at[0], at[1], 3), ("a", at[2], at[3], 2), ("b", at[4], at[4], 1)]
+
+
+def test_vehicle_weather_stream_join_pairs(spark, root):
+    from collections import defaultdict
+
+    weather = defaultdict(list)
+    for w in brute.decoded(root, "weather_data"):
+        if w["deviceId"] is not None and w["timestamp"] is not None:
+            weather[w["deviceId"]].append(w)
+    want = Counter()
+    for v in brute.decoded(root, "vehicle_data"):
+        if v["deviceId"] is None or v["timestamp"] is None:
+            continue
+        for w in weather[v["deviceId"]]:
+            if abs((w["timestamp"] - v["timestamp"]).total_seconds()) <= 60:
+                want[(v["id"], w["id"], norm(v["timestamp"]), norm(w["timestamp"]))] += 1
+    got = Counter((r.vehicle_id, r.weather_id, norm(r.vehicle_time), norm(r.weather_time))
+                  for r in S.stream_vehicle_weather_join(spark, root).collect())
+    assert got == want
