@@ -83,6 +83,18 @@ def decode_all(envelopes: DataFrame, columns: tuple[str, ...] = ("id", "deviceId
     return env.select(*trace, *out)
 
 
+def distinct_all(envelopes: DataFrame, columns: tuple[str, ...], trace: tuple[str, ...] = ("topic",)) -> DataFrame:
+    """``decode_all`` with re-sent copies (same topic, key and payload) counted once.
+
+    One scan and one parse serve all five feeds; copies are found by key and a
+    SHA-256 digest of the payload after decoding.
+    """
+    env = envelopes.withColumn("_payload_digest", F.sha2(F.col("value"), 256))
+    keep = tuple(dict.fromkeys((*trace, "topic", "key", "_payload_digest")))
+    rows = decode_all(env, columns, keep).dropDuplicates(["topic", "key", "_payload_digest"])
+    return rows.drop(*[c for c in ("topic", "key", "_payload_digest") if c not in trace])
+
+
 def quarantine_reason(feed_topic: Column, value: Column, decoded_timestamp: Column) -> Column:
     """Why a message must be kept aside, or null when it is good.
 

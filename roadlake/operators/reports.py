@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roadlake.functions.codec import json_object_map, payload_text, unpack_location
 from roadlake.functions.geo import grid_cell
 from roadlake.functions.text import fold, normalize_condition, strip_space
-from roadlake.operators.decode import decode_all, distinct_feed_rows
+from roadlake.operators.decode import decode_all, distinct_all
 from roadlake.operators.ordered import running_sums, sessions
 from roadlake.sources.feeds import EMERGENCY, FEEDS, GPS, TRAFFIC, VEHICLE, WEATHER
 
@@ -80,17 +80,13 @@ def validation_report(envelopes: DataFrame) -> DataFrame:
 
 def schema_drift(envelopes: DataFrame) -> DataFrame:
     """Top-level keys seen per topic (exact spelling), messages carrying each, and
-    whether the topic's feed schema knows the key."""
-    parts = []
+    whether the topic's feed schema knows the key.  One scan serves all topics."""
+    env = envelopes.where(F.col("topic").isin([f.topic for f in FEEDS]))
+    keys = env.select("topic", F.explode(F.array_distinct(F.map_keys(single_object("value")))).alias("field"))
+    known = F.lit(False)
     for feed in FEEDS:
-        obj = single_object("value")
-        keys = envelopes.where(F.col("topic") == feed.topic).select(
-            "topic", F.explode(F.array_distinct(F.map_keys(obj))).alias("field"))
-        parts.append(keys.withColumn("known", F.col("field").isin(feed.columns)))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("topic", "field").agg(F.count(F.lit(1)).alias("messages"), F.first("known").alias("known"))
+        known = F.when(F.col("topic") == feed.topic, F.col("field").isin(feed.columns)).otherwise(known)
+    return keys.groupBy("topic", "field").agg(F.count(F.lit(1)).alias("messages"), F.first(known).alias("known"))
 
 
 # -- decoded-feed reports -------------------------------------------------------------
@@ -165,33 +161,27 @@ def sample_per_topic(envelopes: DataFrame, per_topic: int = 100, seed: int = 42)
 def tick_reassembly(envelopes: DataFrame) -> DataFrame:
     """One wide row per (deviceId, event time) from the five decoded feeds.
 
-    The feeds are stacked and grouped once (one shuffle) instead of four full outer
-    joins.  Per feed the record with the smallest id (null ids last) is used.
+    One scan and one parse serve all feeds; the records are grouped once (one
+    shuffle) instead of four full outer joins.  Per feed the record with the smallest
+    id (null ids last) is used.
     """
     fields = {VEHICLE: [("speed", "vehicle_speed")], GPS: [("speed", "gps_speed")],
               TRAFFIC: [("cameraId", "camera_id")],
               WEATHER: [("temperature", "temperature"), ("weatherCondition", "weather_condition")],
               EMERGENCY: [("type", "incident_type"), ("status", "incident_status")]}
-    parts, picks = [], []
+    rows = distinct_all(envelopes, ("id", "deviceId", "timestamp", "speed", "cameraId", "temperature",
+                                    "weatherCondition", "type", "status"))
+    rows = rows.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
+    aggs = []
     for feed, cols in fields.items():
-        rows = distinct_feed_rows(envelopes, feed)
-        rows = rows.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
         rec = F.struct(F.col("id").isNull().alias("_null_id"), F.col("id").alias("_id"),
                        *[F.col(src).alias(out) for src, out in cols])
-        parts.append(rows.select("deviceId", "timestamp", F.lit(feed.name).alias("_feed"), rec.alias("_rec")))
-        picks.append((feed, cols))
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p, allowMissingColumns=True)
-    aggs = []
-    for feed, cols in picks:
-        aggs.append(F.min(F.when(F.col("_feed") == feed.name, F.col("_rec"))).alias(f"_{feed.name}"))
-    g = stacked.groupBy("deviceId", "timestamp").agg(*aggs)
+        aggs.append(F.min(F.when(F.col("topic") == feed.topic, rec)).alias(f"_{feed.name}"))
+    g = rows.groupBy("deviceId", "timestamp").agg(*aggs)
     out = [F.col("deviceId"), F.col("timestamp")]
-    for feed, cols in picks:
-        out += [F.col(f"_{feed.name}.{o}").cast(
-            "double" if c in ("speed", "temperature") else "string").alias(o) for c, o in cols]
-    present = sum((F.col(f"_{feed.name}").isNotNull().cast("int") for feed, _ in picks), F.lit(0))
+    for feed, cols in fields.items():
+        out += [F.col(f"_{feed.name}.{o}").alias(o) for _, o in cols]
+    present = sum((F.col(f"_{feed.name}").isNotNull().cast("int") for feed in fields), F.lit(0))
     return g.select(*out, present.alias("feeds"))
 
 
@@ -204,13 +194,10 @@ def speed_discrepancy(envelopes: DataFrame, width: float = 1.0) -> DataFrame:
     difference from the group's extremes.  Prefix sums use the blocked running sum,
     so one huge group is still spread over many tasks.
     """
-    def speeds(feed, is_vehicle):
-        rows = distinct_feed_rows(envelopes, feed)
-        return rows.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull()
-                          & valid_speed("speed")).select(
-            "deviceId", "timestamp", "speed", F.lit(is_vehicle).alias("is_v"))
-
-    both = speeds(VEHICLE, True).unionByName(speeds(GPS, False))
+    both = distinct_all(envelopes.where(F.col("topic").isin(VEHICLE.topic, GPS.topic)),
+                        ("deviceId", "timestamp", "speed"))
+    both = both.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull() & valid_speed("speed")).select(
+        "deviceId", "timestamp", "speed", (F.col("topic") == VEHICLE.topic).alias("is_v"))
     keys = ["deviceId", "timestamp"]
     ordered = running_sums(both, keys, "speed", {
         "_cv": F.col("is_v").cast("long"), "_sv": F.when(F.col("is_v"), F.col("speed")).otherwise(0.0)},

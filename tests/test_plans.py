@@ -55,3 +55,9 @@ def test_nearest_camera_never_pairs_points_with_cameras(spark, sf001):
 def test_sample_broadcasts_one_row_per_topic(spark, sf001):
     text = plan(M.sample_messages_per_topic(spark, sf001))
     assert "BroadcastExchange" in text
+
+
+def test_multi_feed_reports_scan_the_log_once(spark, sf001):
+    for job in (M.schema_drift_report, M.tick_reassembly, M.speed_discrepancy, M.late_arrival_report,
+                M.feed_validation_report, M.tick_completeness):
+        assert final_plan(job(spark, sf001)).count("FileScan parquet") == 1, job.__name__
