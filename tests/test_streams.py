@@ -267,3 +267,40 @@ def test_vehicle_weather_stream_join_pairs(spark, root):
     got = Counter((r.vehicle_id, r.weather_id, norm(r.vehicle_time), norm(r.weather_time))
                   for r in S.stream_vehicle_weather_join(spark, root).collect())
     assert got == want
+
+
+def test_dedupe_remembers_ids_across_batches_and_restarts(spark, tmp_path):
+    import datetime as dt
+    import time
+
+    from roadlake.operators.decode import TRACE, feed_rows
+    from roadlake.sources.feeds import VEHICLE
+    from roadlake.streaming.ingest import start_feed_sink
+
+    t0 = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+
+    def message(i, record):
+        # Made-up vehicle message carrying record id ``record``.
+        return (record.encode(), f'{{"id": "{record}", "deviceId": "d", "speed": {i}.0}}'.encode(),
+                "vehicle_data", 0, i, t0 + dt.timedelta(seconds=i), 0)
+
+    inbox, out, ckpt = str(tmp_path / "inbox"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def deliver(rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(inbox)
+        time.sleep(1.1)
+
+    def run():
+        rows = feed_rows(MessageLog.files(inbox).stream(spark, [VEHICLE.topic], max_files_per_trigger=1),
+                         VEHICLE, TRACE)
+        drain([start_feed_sink(stateful.dedupe_records(rows).select(*VEHICLE.columns), out, ckpt,
+                               {"availableNow": True})])
+
+    deliver([message(0, "r1"), message(1, "r2"), message(2, "r1")])
+    deliver([message(3, "r3"), message(4, "r2")])
+    run()
+    deliver([message(5, "r1"), message(6, "r4")])
+    run()
+    ids = [r.id for r in spark.read.parquet(out).collect()]
+    assert sorted(ids) == ["r1", "r2", "r3", "r4"]
