@@ -131,13 +131,14 @@ def ingest_all(spark: SparkSession, log: MessageLog, lake: LakeLayout,
 
 
 def backfill(spark: SparkSession, log: MessageLog, lake: LakeLayout,
-             feeds: tuple[Feed, ...] = FEEDS) -> None:
+             feeds: tuple[Feed, ...] = FEEDS, trace: tuple[str, ...] = ()) -> None:
     """Rebuild the feed tables from the whole retained log in one bounded run.
 
     Fresh checkpoints per topic, starting at the earliest offset, stopping when the
     log is drained.  A root that already holds data or checkpoints is refused, so a
-    second run cannot append the same messages twice.
+    second run cannot append the same messages twice.  ``trace`` keeps envelope columns
+    (e.g. ``partition``, ``offset``) in the tables.
     """
     guard_fresh_root(spark, lake.root)
-    queries = [start_ingest(spark, log, feed, lake, AVAILABLE_NOW, "earliest") for feed in feeds]
+    queries = [start_ingest(spark, log, feed, lake, AVAILABLE_NOW, "earliest", trace=trace) for feed in feeds]
     watch(spark, queries)
