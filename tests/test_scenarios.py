@@ -69,3 +69,16 @@ def test_rows_kept_before_first_arrival(spark):
         "arrived", F.coalesce("arrived", F.lit(False)))
     kept = {r.deviceId: r.n for r in until_arrival(df).groupBy("deviceId").agg(F.count("*").alias("n")).collect()}
     assert {dev: kept.get(dev, 0) for dev in cases} == {dev: n for dev, (_, n) in cases.items()}
+
+
+def test_latest_reads_partitions_that_appear_later_from_their_start(spark, tmp_path):
+    inbox, lake = str(tmp_path / "inbox"), LakeLayout(str(tmp_path / "lake"))
+    _deliver(spark, inbox, [(b"a", b'{"id": "a"}', 0), (b"b", b'{"id": "b"}', 1)])
+    assert _ingest(spark, inbox, lake, "latest") == 0
+    # Made-up messages: one more on partition 0, and two on a partition new since the first start.
+    later = _messages(spark, [(b"c", b'{"id": "c"}', 2)]).unionByName(
+        _messages(spark, [(b"d", b'{"id": "d"}', 0), (b"e", b'{"id": "e"}', 1)]).withColumn("partition", F.lit(1)))
+    later.coalesce(1).write.mode("append").parquet(inbox)
+    time.sleep(1.1)
+    _ingest(spark, inbox, lake, "latest")
+    assert sorted(r.id for r in spark.read.parquet(lake.data(VEHICLE.topic)).collect()) == ["c", "d", "e"]
