@@ -65,7 +65,7 @@ def spark_rows(df, digits: int = 6) -> tuple[list[str], Counter]:
 
 
 def duck_rows(con, sql: str, digits: int = 6) -> tuple[list[str], Counter]:
-    table = con.execute(sql).to_arrow_table()
+    table = con.sql(sql).to_arrow_table()
     return table.column_names, rows_of_arrow(table, digits)
 
 
