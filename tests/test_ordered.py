@@ -66,3 +66,20 @@ def test_asof_join_any_width(spark, width):
     rows = {(r.k, r.n): r.trip for r in got.collect()}
     assert rows == {("a", 1): 10, ("a", 2): 11, ("a", 3): 12, ("a", 4): None, ("b", 1): None,
                     ("c", 1): None, ("a", 5): None}
+
+
+def test_hot_key_is_spread_over_many_tasks(spark):
+    # Made-up readings: one device holds 60,000 of 60,100 rows.
+    rows = spark.range(60_000).select(F.lit("hot").alias("k"), F.col("id").alias("seq"), F.lit(1).alias("v"))
+    rows = rows.unionByName(spark.range(100).select(F.lit("cold").alias("k"), F.col("id").alias("seq"),
+                                                    F.lit(1).alias("v")))
+    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = running_sums(rows, ["k"], "seq", {"total": F.col("v")}, width=1000)
+        tasks = out.where(F.col("k") == "hot").select(F.spark_partition_id().alias("p")).distinct().count()
+        # A single window partition per key would put every hot row in one task.
+        assert tasks > 1
+        assert out.where(F.col("k") == "hot").agg(F.max("total")).first()[0] == 60_000
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
