@@ -83,3 +83,26 @@ def test_hot_key_is_spread_over_many_tasks(spark):
         assert out.where(F.col("k") == "hot").agg(F.max("total")).first()[0] == 60_000
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
+
+
+def test_hot_key_previous_row_and_asof_are_spread_and_exact(spark):
+    from roadlake.operators.ordered import asof_join
+
+    # Made-up rows: one key holds 30,000 readings and 300 reference points.
+    t0 = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
+    left = spark.range(30_000).select(F.lit("hot").alias("k"), F.col("id").alias("seq"),
+                                      F.timestamp_seconds(F.lit(int(t0.timestamp())) + F.col("id")).alias("ts"))
+    right = spark.range(300).select(F.lit("hot").alias("k"), (F.col("id") * 100).alias("ref"),
+                                    F.timestamp_seconds(F.lit(int(t0.timestamp())) + F.col("id") * 100).alias("at"))
+    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        prev = previous_row(left, ["k"], "seq", ["seq"], width=500)
+        assert prev.select(F.spark_partition_id()).distinct().count() > 1
+        assert prev.where(F.col("prev_seq") != F.col("seq") - 1).count() == 0
+        assert prev.where(F.col("prev_seq").isNull()).count() == 1
+        matched = asof_join(left, right, ["k"], "ts", "at", ["ref"], width=3600)
+        assert matched.where(F.col("ref") != F.floor(F.col("seq") / 100) * 100).count() == 0
+        assert matched.count() == 30_000
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
