@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm import lines, packing, simhash, token_counts
+from roadlake.llm import lines, mixing, packing, simhash, token_counts
+from roadlake.llm.tokens import with_token_counts
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -33,3 +34,11 @@ def corpus_line_dedup(spark: SparkSession, root: str) -> DataFrame:
 def corpus_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Documents and tokens within, over and cut by every context limit that is a document's length."""
     return token_counts.context_report(token_counts.length_histogram(_table(spark, root, "documents")))
+
+
+def corpus_mix(spark: SparkSession, root: str) -> DataFrame:
+    """The reading schedule of a corpus whose small sources are raised until the sources'
+    entropy is 95% of that of equal ones: one row per reading of a document."""
+    docs = _table(spark, root, "documents").select("doc_id", "source", "text")
+    counted = with_token_counts(docs).drop("text")
+    return mixing.mix(counted, evenness=0.95, max_repeats=4.0)
