@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm import lines, mixing, packing, simhash, token_counts
+from roadlake.llm import lines, mixing, neighbours, packing, simhash, token_counts, top_k
 from roadlake.llm.tokens import with_token_counts
 
 
@@ -42,3 +42,15 @@ def corpus_mix(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents").select("doc_id", "source", "text")
     counted = with_token_counts(docs).drop("text")
     return mixing.mix(counted, evenness=0.95, max_repeats=4.0)
+
+
+def embedding_products(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 largest inner products with all other vectors, for every 50th vector."""
+    vectors = _table(spark, root, "embeddings")
+    return top_k.largest_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 nearest other vectors by cosine that hashing finds, for every 50th vector."""
+    vectors = _table(spark, root, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
