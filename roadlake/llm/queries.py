@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm import lines, mixing, neighbours, packing, simhash, token_counts, top_k
+from roadlake.llm import lines, mixing, neighbours, packing, simhash, token_counts, top_k, toxicity
 from roadlake.llm.tokens import with_token_counts
 
 
@@ -54,3 +54,13 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The 5 nearest other vectors by cosine that hashing finds, for every 50th vector."""
     vectors = _table(spark, root, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def corpus_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity, learned from three quarters of the labels; ``held_out`` marks
+    the documents whose labels were not used."""
+    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = toxicity.train(docs, labels.where(~held_out))
+    scored = toxicity.with_toxicity(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
