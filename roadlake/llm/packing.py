@@ -26,14 +26,14 @@ RANK_BLOCK = 50_000  # pieces that one task ranks together, on average
 def pieces(docs: DataFrame, size: int, end_id: int = 0, with_ids: bool = False,
            vocabulary_path: str | None = None) -> DataFrame:
     """One row per piece of each document: ``doc_id, piece, start, length, ids_crc32`` and,
-    on demand, its ``ids`` (array<long>).
+    on demand, its ``ids`` (array<int>).
 
     A document is the ids of its text (null: none) and then ``end_id``.  Only documents of
     over ``size`` ids are cut, from the end, so that their first piece may be shorter.
     """
     ranks = vocabulary(docs.sparkSession, vocabulary_path)
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, {PIECE_FIELDS}" + ", ids array<long>" * with_ids
+    schema = f"doc_id {id_type}, {PIECE_FIELDS}" + ", ids array<int>" * with_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(ranks.value)
@@ -52,7 +52,7 @@ def pieces(docs: DataFrame, size: int, end_id: int = 0, with_ids: bool = False,
             columns |= {name: pa.array([x[i] for x in out], pa.int64())
                         for i, name in enumerate(("start", "length", "ids_crc32"))}
             if with_ids:
-                columns["ids"] = pa.array([x[3] for x in out], pa.list_(pa.int64()))
+                columns["ids"] = pa.array([x[3].astype(np.int32) for x in out], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_pydict(columns)
 
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
@@ -140,7 +140,8 @@ def pack(cut: DataFrame, size: int) -> DataFrame:
     before = Window.partitionBy("of").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     first = row.groupBy("of", "block").count().select(
         "of", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
-    in_block = Window.partitionBy("of", "block").orderBy("row")
+    in_block = Window.partitionBy("of", "block").orderBy(
+        *[F.col("row")[name] for name, kind in cut.dtypes if not kind.startswith("array")])
     ranked = row.withColumn("rank", F.row_number().over(in_block) - 1).join(first, ["of", "block"]).select(
         "row.*", (F.col("first") + F.col("rank")).alias("_rank"))
     schema = cut.select("*", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).schema

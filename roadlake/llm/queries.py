@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm import lines, mixing, neighbours, packing, simhash, token_counts, top_k, toxicity
+from roadlake.llm import lines, mixing, neighbours, packing, passages, simhash, token_counts, top_k, toxicity
 from roadlake.llm.tokens import with_token_counts
 
 
@@ -64,3 +64,10 @@ def corpus_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.train(docs, labels.where(~held_out))
     scored = toxicity.with_toxicity(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def corpus_passage_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its words, how many went because an earlier document has the passage of 13
+    words or more that they are in, and a digest of the text left."""
+    kept = passages.drop_repeated_passages(_table(spark, root, "documents"), size=13)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
