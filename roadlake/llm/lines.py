@@ -7,6 +7,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadlake.llm.store import saved
+
 SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -36,7 +38,7 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 40, min_docs: int = 5
     held = docs.select("doc_id", F.explode(F.array_distinct(F.filter(
         F.transform(lines_of(F.col("text")), lambda x: line_digest(x, min_length)),
         lambda x: x.isNotNull()))).alias("line"))
-    held = held.select("doc_id", "line.a", "line.b")
+    held = saved(held.select("doc_id", "line.a", "line.b"), "line-digests")
     frequent = held.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.max("doc_id").alias("keeper")).where(
         F.col("n") >= min_docs)
     drops = held.join(frequent, ["a", "b"]).where(~F.col("doc_id").eqNullSafe(F.col("keeper"))).groupBy(
