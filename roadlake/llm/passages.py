@@ -153,62 +153,83 @@ def _shared_anchors(docs: DataFrame, size: int) -> DataFrame:
     return rows.mapInArrow(keep_shared, schema)
 
 
-def _runs(docs: DataFrame, anchors: DataFrame, size: int) -> DataFrame:
-    """``doc_id, start, anchor, words``: the runs of windows with shared anchors."""
+def _runs(docs: DataFrame, anchors: DataFrame, size: int, distinct: bool) -> DataFrame:
+    """The runs of windows with shared anchors: ``doc_id, start, anchor, digest``, or only the
+    distinct ones of each batch, ``anchor, words, first, last``, with their outer document ids."""
+    def runs(batch: pa.RecordBatch, find: Anchors) -> Iterator[tuple[int, int, int, bytes]]:
+        for doc_id, text, shared, crowded in zip(*(batch.column(c).to_pylist() for c in (
+                "doc_id", "text", "shared", "crowded")), strict=True):
+            words = split_words(text)
+            anchor, whole = find.of(words)
+            keep = np.isin(anchor, np.array(shared, np.int64))
+            if crowded:
+                anchor = np.where(np.isin(anchor, np.array(crowded, np.int64)), whole, anchor)
+            new = np.append(True, (anchor[1:] != anchor[:-1]) | (keep[1:] != keep[:-1]))[:len(anchor)]
+            starts = np.flatnonzero(new)
+            ends = np.append(starts[1:], len(anchor))[keep[starts]].tolist()
+            starts = starts[keep[starts]]
+            for start, end, own in zip(starts.tolist(), ends, anchor[starts].tolist(), strict=True):
+                yield doc_id, start, own, b" ".join(words[start:end + size - 1])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from xxhash import xxh64_intdigest
+
         find = Anchors(size)
         for batch in batches:
-            out: list[tuple] = []
-            for doc_id, text, shared, crowded in zip(*(batch.column(c).to_pylist() for c in (
-                    "doc_id", "text", "shared", "crowded")), strict=True):
-                words = split_words(text)
-                anchor, whole = find.of(words)
-                keep = np.isin(anchor, np.array(shared, np.int64))
-                anchor = np.where(np.isin(anchor, np.array(crowded, np.int64)), whole, anchor)
-                new = np.append(True, (anchor[1:] != anchor[:-1]) | (keep[1:] != keep[:-1]))[:len(anchor)]
-                starts = np.flatnonzero(new)
-                ends = np.append(starts[1:], len(anchor))
-                out += [(doc_id, a, int(anchor[a]), b" ".join(words[a:b + size - 1]).decode())
-                        for a, b in zip(starts.tolist(), ends.tolist()) if keep[a]]
-            columns = zip(*out, strict=True) if out else ([], [], [], [])
-            types = (pa.int64(), pa.int32(), pa.int64(), pa.string())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                             names=["doc_id", "start", "anchor", "words"])
+            if distinct:
+                held: dict[tuple, tuple] = {}
+                for doc_id, _, anchor, words in runs(batch, find):
+                    first, last = held.get((anchor, words), (doc_id, doc_id))
+                    held[anchor, words] = min(first, doc_id), max(last, doc_id)
+                out = [(a, w.decode(), *ends) for (a, w), ends in held.items()]
+                yield _record_batch(out, {"anchor": pa.int64(), "words": pa.string(), "first": pa.int64(), "last": pa.int64()})
+            else:
+                yield _record_batch([(d, s, a, _signed(xxh64_intdigest(w))) for d, s, a, w in runs(batch, find)], {
+                    "doc_id": pa.int64(), "start": pa.int32(), "anchor": pa.int64(), "digest": pa.int64()})
+
+    schema = "anchor long, words string, first long, last long" if distinct else "doc_id long, start int, anchor long, digest long"
+    return docs.join(anchors, "id").select("id.doc_id", "text", "shared", "crowded").mapInArrow(cut, schema)
 
-    return docs.join(anchors, "id").select("id.doc_id", "text", "shared", "crowded").mapInArrow(
-        cut, "doc_id long, start int, anchor long, words string")
+
+def _signed(number: int) -> int:
+    return number - (1 << 64) if number >> 63 else number
+
+
+def _record_batch(rows: list[tuple], types: dict[str, pa.DataType]) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True) if rows else [()] * len(types)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values(), strict=True)], names=list(types))
 
 
 def _first_holders(runs: DataFrame, size: int) -> DataFrame:
     """``anchor, digest, holders``: for each distinct run, per window the smallest ``doc_id`` that
     has it; only runs that some document has to drop windows of."""
-    distinct = runs.groupBy("anchor", "words").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    schema = "anchor long, words string, holders array<long>"
-
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def shard(rows: list[tuple]) -> pa.RecordBatch:
+        from xxhash import xxh64_intdigest
+
+        def shard(rows: list[list]) -> pa.RecordBatch:
             texts = [(words.encode().split(b" "), first) for _, words, first, _ in rows]
             automaton = SuffixAutomaton(texts)
             found = [automaton.first_holders(words, size) for words, _ in texts]
-            out = [(r[0], r[1], f) for r, f in zip(rows, found, strict=True) if min(f) < r[3]]
-            columns = zip(*out, strict=True) if out else ([], [], [])
-            types = (pa.int64(), pa.string(), pa.list_(pa.int64()))
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                              names=["anchor", "words", "holders"])
+            return _record_batch([(r[0], _signed(xxh64_intdigest(r[1])), f) for r, f in zip(rows, found, strict=True)
+                                  if min(f) < r[3]],
+                                 {"anchor": pa.int64(), "digest": pa.int64(), "holders": pa.list_(pa.int64())})
 
         rows, total = [], 0
         for batch in batches:
             for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "words", "first", "last")), strict=True):
+                if rows and row[:2] == tuple(rows[-1][:2]):
+                    rows[-1][2:] = min(row[2], rows[-1][2]), max(row[3], rows[-1][3])
+                    continue
                 if total > SHARD and row[0] != rows[-1][0]:
                     yield shard(rows)
                     rows, total = [], 0
-                rows.append(row)
+                rows.append(list(row))
                 total += row[1].count(" ") + 1
         if rows:
             yield shard(rows)
 
-    matched = distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(match, schema)
-    return matched.select("anchor", F.xxhash64("words").alias("digest"), "holders")
+    return runs.repartition("anchor").sortWithinPartitions("anchor", "words").mapInArrow(
+        match, "anchor long, digest long, holders array<long>")
 
 
 def drop_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
@@ -227,9 +248,8 @@ def drop_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
     crowded = shared.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor", F.lit(True).alias("many"))
     anchors = shared.join(crowded, "anchor", "left").groupBy(F.struct("doc_id").alias("id")).agg(
         F.collect_list("anchor").alias("shared"), F.collect_list(F.when(F.col("many"), F.col("anchor"))).alias("crowded"))
-    runs = _runs(by_id, anchors, size)
-    held = runs.select("doc_id", "start", "anchor", F.xxhash64("words").alias("digest")).join(
-        _first_holders(runs, size), ["anchor", "digest"])
+    holders = _first_holders(_runs(by_id, anchors, size, distinct=True), size)
+    held = _runs(by_id, anchors, size, distinct=False).join(holders, ["anchor", "digest"])
     drops = held.groupBy(F.struct("doc_id").alias("id")).agg(F.collect_list(F.struct("start", "holders")).alias("drops"))
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,10 +265,7 @@ def drop_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
                 covered = np.cumsum(edges)[:-1] > 0
                 kept = [w for w, gone in zip(words, covered.tolist(), strict=True) if not gone]
                 out.append((doc_id, b" ".join(kept).decode(), len(words), len(words) - len(kept)))
-            types = (pa.int64(), pa.string(), pa.int64(), pa.int64())
-            columns = zip(*out, strict=True) if out else ([], [], [], [])
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                             names=["doc_id", "text", "n_words", "n_removed"])
+            yield _record_batch(out, {"doc_id": pa.int64(), "text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64()})
 
     return by_id.join(drops, "id", "left").select("id.doc_id", "text", "drops").mapInArrow(
         drop, "doc_id long, text string, n_words long, n_removed long")
