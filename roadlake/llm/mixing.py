@@ -74,9 +74,9 @@ def draw(counted: DataFrame, weights: DataFrame, seed: int = 0) -> DataFrame:
 
     Reading in order of ``progress`` meets all sources at their weights all the way.  Every
     row is in all whole passes; the last pass of a source stops when its token budget is
-    spent.  Rows without tokens are drawn like others.
+    spent.  Rows without tokens are drawn like others.  Columns of those names are replaced.
     """
-    names = counted.columns
+    names = [c for c in counted.columns if c not in ("pass", "progress")]
     rows = counted.select(F.struct(*names).alias("_row"), F.col("source").alias("_source"), F.col("n_tokens").alias("_n"))
     read = weights.select(F.struct("source").alias("_of"), "repeats", F.floor("repeats").alias("_whole"), (
         F.col("repeats") % 1 * F.col("tokens")).alias("_budget"))
