@@ -43,9 +43,11 @@ def json_object_map(text: Column | str) -> Column:
     Surrounding white space is allowed; empty text, arrays, scalars, ``null``,
     truncated text and glued objects give null.  Repeated keys are all kept.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")),
+    # The mark behind the payload is read as a second element only if the first ends where the payload does.
+    wrapped = F.from_json(F.concat(F.lit("["), _col(text), F.lit(',{"#end":0}]')),
                           "array<map<string,variant>>")
-    return F.when(F.size(wrapped) == 1, F.get(wrapped, 0))
+    whole = (F.size(wrapped) == 2) & F.map_contains_key(F.get(wrapped, 1), "#end")
+    return F.when(whole, F.get(wrapped, 0))
 
 
 def iso_timestamp(ts: Column | str) -> Column:

@@ -26,6 +26,24 @@ def of_topic(envelopes: DataFrame, feed: Feed) -> DataFrame:
     return envelopes.where(F.col("topic") == feed.topic)
 
 
+# Copies decode alike; these columns tell them apart.
+_PLACE = ("partition", "offset")
+
+
+def _place(trace: tuple[str, ...]) -> tuple[str, ...]:
+    return _PLACE if {"partition", "offset", "broker_time"} & set(trace) else ()
+
+
+def _first_copies(rows: DataFrame, copy_key: list[str], trace: tuple[str, ...]) -> DataFrame:
+    """One row per ``copy_key``: that of the smallest partition and offset, where a traced column shows which."""
+    if not _place(trace):
+        return rows.dropDuplicates(copy_key)
+    # An aggregate per column, so that columns nobody reads are not parsed or read either.
+    placed = ("partition", "offset", "broker_time")
+    return rows.groupBy(*copy_key).agg(*[
+        (F.min_by(c, F.struct(*_PLACE)) if c in placed else F.first(c)).alias(c) for c in rows.columns if c not in copy_key])
+
+
 def distinct_feed_rows(envelopes: DataFrame, feed: Feed, trace: tuple[str, ...] = ()) -> DataFrame:
     """The feed's decoded rows with re-sent copies (same key and payload) counted once.
 
@@ -34,9 +52,9 @@ def distinct_feed_rows(envelopes: DataFrame, feed: Feed, trace: tuple[str, ...]
     so the shuffle carries decoded fields and a 32-byte digest, not whole payloads.
     """
     env = of_topic(envelopes, feed).withColumn("_payload_digest", F.sha2(F.col("value"), 256))
-    rows = decode_feed(env, feed, tuple(dict.fromkeys((*trace, "key", "_payload_digest"))))
-    kept = rows.dropDuplicates(["key", "_payload_digest"]).drop("_payload_digest")
-    return kept if "key" in trace else kept.drop("key")
+    rows = decode_feed(env, feed, tuple(dict.fromkeys((*trace, *_place(trace), "key", "_payload_digest"))))
+    kept = _first_copies(rows, ["key", "_payload_digest"], trace).drop("_payload_digest")
+    return kept.select(*[c for c in rows.columns if c in trace or c not in ("key", "_payload_digest", *_PLACE)])
 
 
 def decode_feed(envelopes: DataFrame, feed: Feed, trace: tuple[str, ...] = TRACE) -> DataFrame:
@@ -90,9 +108,10 @@ def distinct_all(envelopes: DataFrame, columns: tuple[str, ...], trace: tuple[st
     SHA-256 digest of the payload after decoding.
     """
     env = envelopes.withColumn("_payload_digest", F.sha2(F.col("value"), 256))
-    keep = tuple(dict.fromkeys((*trace, "topic", "key", "_payload_digest")))
-    rows = decode_all(env, columns, keep).dropDuplicates(["topic", "key", "_payload_digest"])
-    return rows.drop(*[c for c in ("topic", "key", "_payload_digest") if c not in trace])
+    keep = tuple(dict.fromkeys((*trace, *_place(trace), "topic", "key", "_payload_digest")))
+    rows = decode_all(env, columns, keep)
+    kept = _first_copies(rows, ["topic", "key", "_payload_digest"], trace)
+    return kept.select(*[c for c in rows.columns if c in trace or c in columns])
 
 
 def quarantine_reason(feed_topic: Column, value: Column, decoded_timestamp: Column) -> Column:

@@ -62,6 +62,8 @@ def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
         labels = new
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components still change after {max_rounds} rounds")
     return labels.select("vertex", F.col("label").alias("component"))
 
 
@@ -113,6 +115,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
             F.max(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
             F.coalesce(F.sum(F.when(~F.col("_sends"), F.col("rank"))), F.lit(0.0)).alias("dangling")).first()
         ranks, dangling = new, stats["dangling"]
-        if stats["delta"] is not None and stats["delta"] < tolerance:
+        if stats["delta"] is None or stats["delta"] < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {stats['delta']} after {max_rounds} rounds")
     return ranks.select("node", "rank")

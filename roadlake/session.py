@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 # adaptive execution for runtime join/skew decisions, Arrow for the pandas paths.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -35,8 +36,14 @@ def build_session(app_name: str = "roadlake", master: str | None = None,
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session clock to UTC: hours, days and ISO text are UTC wall clock."""
+    """Pin the session clock to UTC: hours, days and ISO text are UTC wall clock.
+
+    Also lets JSON payloads repeat a key in a nested object, as producers may, and
+    combines sessions before the shuffle, so that a busy device sends few rows.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     return spark
 
 

@@ -120,11 +120,29 @@ class MessageLog:
                 writer = writer.option(key, value)
             writer.save()
             return
-        self.file_envelopes(envelopes, partitions).write.mode("append").partitionBy("topic").parquet(self.location)
+        rows = self.file_envelopes(envelopes, partitions)
+        ends = self._end_offsets(envelopes.sparkSession)
+        if ends is not None:
+            # One row per topic partition: a bounded side, broadcast to every task.
+            rows = rows.join(F.broadcast(ends), ["topic", "partition"], "left").withColumn(
+                "offset", F.col("offset") + F.coalesce(F.col("_end") + 1, F.lit(0))).select(*rows.columns)
+        rows.write.mode("append").partitionBy("topic").parquet(self.location)
+
+    def _end_offsets(self, spark: SparkSession) -> DataFrame | None:
+        """The highest offset present in each topic partition (None: no messages yet)."""
+        from roadlake.session import list_names
+
+        if not [n for n in list_names(spark, self.location) if n.startswith("topic=")]:
+            return None
+        return self.read(spark, None).groupBy("topic", "partition").agg(F.max("offset").alias("_end"))
 
     def publish_stream(self, envelopes: DataFrame, checkpoint: str, trigger: dict | None = None,
                        partitions: int = 6, query_name: str | None = None):
-        """Start a streaming publisher of ``topic, key, value`` rows; returns the query."""
+        """Start a streaming publisher of ``topic, key, value`` rows; returns the query.
+
+        Either transport may publish a micro-batch again if the query died while sending it;
+        record ids make such copies recognisable.
+        """
         trigger = trigger or {"processingTime": "5 seconds"}
         if self.kind == "kafka":
             writer = (envelopes.select("topic", "key", "value").writeStream.format("kafka")
@@ -132,22 +150,19 @@ class MessageLog:
             for key, value in self.options.items():
                 writer = writer.option(key, value)
         else:
-            writer = (self.file_envelopes(envelopes, partitions, streaming=True).writeStream.format("parquet")
-                      .partitionBy("topic").option("path", self.location))
+            writer = envelopes.writeStream.foreachBatch(lambda batch, _: self.publish(batch, partitions))
         writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
         if query_name:
             writer = writer.queryName(query_name)
         return writer.start()
 
     @staticmethod
-    def file_envelopes(envelopes: DataFrame, partitions: int = 6, streaming: bool = False) -> DataFrame:
+    def file_envelopes(envelopes: DataFrame, partitions: int = 6) -> DataFrame:
         """Envelope rows for the file transport: partition by key hash, write time as
-        broker time.  Offsets are a broker's to assign: a bounded publish numbers rows
-        uniquely and increasingly per write task (not contiguously); a streaming publish
-        leaves them null."""
+        broker time, offsets from 0, unique and increasing per write task (not contiguous)."""
         partition = F.when(F.col("key").isNull(), F.lit(0)).otherwise(
             F.pmod(F.xxhash64("key"), F.lit(partitions))).cast("int")
-        offset = F.lit(None).cast("long") if streaming else F.monotonically_increasing_id()
+        offset = F.monotonically_increasing_id()
         return envelopes.select(
             "key", "value", "topic", partition.alias("partition"), offset.alias("offset"),
             F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlake.session import list_names, path_exists
+from roadlake.sources.lake import LakeError, checkpoint_started, sink_used
 
 BATCH_PREFIX = "batch="
 
@@ -52,20 +53,32 @@ def committed_batches(spark: SparkSession, table: str) -> list[int]:
     return list(committed_folders(spark, table))
 
 
+def find_batch(spark: SparkSession, table: str, batch_id: int) -> tuple[str | None, str]:
+    """The committed folder of one batch (None: not committed) and its next free one.
+
+    Looks at that batch's own folders only, so a batch costs the same however many came before.
+    """
+    attempt = 0
+    while path_exists(spark, folder := batch_folder(table, batch_id, attempt)):
+        if path_exists(spark, f"{folder}/_SUCCESS"):
+            return folder, batch_folder(table, batch_id, attempt + 1)
+        attempt += 1
+    return None, folder
+
+
 def free_attempt(spark: SparkSession, table: str, batch_id: int) -> str:
     """The first attempt folder of ``batch_id`` that does not exist yet."""
-    attempts = _attempts(spark, table).get(batch_id, [])
-    return batch_folder(table, batch_id, max((a for a, _ in attempts), default=-1) + 1)
+    committed, free = find_batch(spark, table, batch_id)
+    while committed and path_exists(spark, free):
+        free = batch_folder(table, batch_id, int(free.rpartition(".")[2]) + 1)
+    return free
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> str:
     """Write one batch's rows once; returns the committed folder for ``batch_id``."""
-    spark = df.sparkSession
-    attempts = _attempts(spark, table).get(batch_id, [])
-    for attempt, ok in attempts:
-        if ok:
-            return batch_folder(table, batch_id, attempt)
-    target = free_attempt(spark, table, batch_id)
+    committed, target = find_batch(df.sparkSession, table, batch_id)
+    if committed:
+        return committed
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -73,6 +86,17 @@ def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: tuple[st
     return target
 
 
+def guard_batches(spark: SparkSession, checkpoint: str, *tables: str) -> None:
+    """Refuse a fresh checkpoint on tables that hold batches already: it numbers its batches
+    from 0 again, and those would be taken for replays and skipped."""
+    if checkpoint_started(spark, checkpoint):
+        return
+    for table in tables:
+        if sink_used(spark, table) or any(n.startswith(BATCH_PREFIX) for n in list_names(spark, table)):
+            raise LakeError(f"table {table} already holds batches of another checkpoint; "
+                            f"refusing to start a new checkpoint at {checkpoint}")
+
+
 def read_appended(spark: SparkSession, table: str, schema) -> DataFrame:
     """All committed batches of an append-only batch-folder table."""
     folders = list(committed_folders(spark, table).values())
@@ -83,6 +107,11 @@ def read_appended(spark: SparkSession, table: str, schema) -> DataFrame:
 
 def previous_version(spark: SparkSession, table: str, batch_id: int) -> str | None:
     """Folder of the latest committed version written by a batch before ``batch_id``."""
+    if batch_id == 0:
+        return None
+    committed, _ = find_batch(spark, table, batch_id - 1)
+    if committed:
+        return committed
     older = [f for i, f in committed_folders(spark, table).items() if i < batch_id]
     return older[-1] if older else None
 

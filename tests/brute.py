@@ -174,9 +174,10 @@ def decode(topic: str, value: bytes | None) -> dict:
 
 
 def decoded(root: str, topic: str, copies_once: bool = False) -> list[dict]:
-    """Decoded messages of one topic, with partition, offset, key and broker_time."""
+    """Decoded messages of one topic, with partition, offset, key and broker_time.  Of
+    copies, the one with the smallest partition and offset counts."""
     out, seen = [], set()
-    for m in rows(root, "feed_messages"):
+    for m in sorted(rows(root, "feed_messages"), key=lambda m: (m["partition"], m["offset"])):
         if m["topic"] != topic:
             continue
         ident = (m["key"], m["value"])

@@ -2,6 +2,13 @@
 
 import os
 
+import pytest
+
+from roadlake.session import fresh_folder
+from roadlake.sources.lake import LakeError, LakeLayout
+from roadlake.sources.transport import MessageLog
+from roadlake.streaming import batches
+from roadlake.streaming.stateful import start_router
 from roadlake.streaming.batches import committed_batches, read_appended, read_latest, write_batch
 
 
@@ -22,3 +29,43 @@ def test_crashed_attempt_is_ignored_and_replay_is_skipped(spark, tmp_path):
     assert write_batch(spark.createDataFrame([(3,)], schema), table, 1) == first
     assert sorted(r.n for r in read_appended(spark, table, schema).collect()) == [1, 2, 3]
     assert [r.n for r in read_latest(spark, table, schema).collect()] == [3]
+
+
+def test_a_batch_costs_the_same_however_many_came_before(spark, tmp_path, monkeypatch):
+    table, calls, cost = str(tmp_path / "t"), [], {}
+    for name in ("path_exists", "list_names"):
+        monkeypatch.setattr(batches, name, lambda *a, f=getattr(batches, name): calls.append(a) or f(*a))
+    rows = spark.createDataFrame([(1,)], "n long").coalesce(1)
+    for i in range(12):
+        calls.clear()
+        batches.previous_version(spark, table, i)
+        write_batch(rows, table, i)
+        cost[i] = len(calls)
+    assert cost[11] == cost[2]
+
+
+def test_messages_published_after_a_latest_start_all_arrive(spark, tmp_path):
+    log, now = MessageLog.files(str(tmp_path / "log")), {"availableNow": True}
+    batch = spark.range(20).selectExpr("'gps_data' AS topic", "cast(cast(id AS string) AS binary) AS key", "cast('x' AS binary) AS value")
+
+    def start():
+        stream = log.stream(spark, starting="latest", start_marker=str(tmp_path / "start"))
+        stream.writeStream.format("parquet").option("path", str(tmp_path / "out")).option(
+            "checkpointLocation", str(tmp_path / "checkpoint")).trigger(**now).start().awaitTermination()
+        return spark.read.schema(stream.schema).parquet(str(tmp_path / "out")).count()
+
+    log.publish(batch)
+    assert start() == 0
+    log.publish(batch)
+    assert start() == 20
+    places = log.read(spark).select("topic", "partition", "offset")
+    assert places.distinct().count() == 40
+
+
+def test_a_new_checkpoint_on_used_tables_is_refused(spark, tmp_path):
+    log, lake, now = MessageLog.files(str(tmp_path / "log")), LakeLayout(str(tmp_path / "lake")), {"availableNow": True}
+    log.publish(spark.range(2).selectExpr("'gps_data' AS topic", "cast('k' AS binary) AS key", "cast('x' AS binary) AS value"))
+    start_router(log.stream(spark), lake, str(tmp_path / "first"), now).awaitTermination()
+    start_router(log.stream(spark), lake, str(tmp_path / "first"), now).awaitTermination()
+    with pytest.raises(LakeError):
+        start_router(log.stream(spark), lake, fresh_folder(spark, "second"), now)

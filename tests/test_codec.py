@@ -71,6 +71,10 @@ REASON_CASES = [
     (b"[1, 2]", "unparseable"),
     (b'{"id": "a"}{"id": "b"}', "unparseable"),
     (b'{"id": "a", "deviceId":', "unparseable"),
+    (b'{"id": "a", "deviceId": "d", "timestamp": 1709280030}]', "unparseable"),
+    (b'{"id": "a", "deviceId": "d", "timestamp": 1709280030}] trailing', "unparseable"),
+    (b'{"id": "a", "deviceId": "d", "timestamp": 1709280030},{}', "unparseable"),
+    (b'{"id": "a", "deviceId": "d", "timestamp": 1709280030, "location": {"lat": 1, "lat": 2}}', None),
     (b'{"deviceId": "d", "timestamp": "2024-03-01T08:00:30"}', "missing_id"),
     (b'{"ID": "a", "deviceId": "d", "timestamp": "2024-03-01T08:00:30"}', "missing_id"),
     (b'{"id": 7, "deviceId": "d", "timestamp": "2024-03-01T08:00:30"}', "missing_id"),
