@@ -37,7 +37,7 @@ def pieces(docs: DataFrame, size: int, end_id: int = 0, with_ids: bool = False,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(ranks.value)
-        for batch in batches:
+        for batch in (b.slice(at, 1000) for b in batches for at in range(0, b.num_rows, 1000)):
             rows, out = [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
                 ids = np.append(np.array(encode(text or ""), "<u4"), np.uint32(end_id)).astype("<u4")

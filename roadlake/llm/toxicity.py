@@ -22,7 +22,7 @@ DECAY = 0.6  # factor for each letter that a subsequence spans
 REACH = 4  # letters from the first to the last of a subsequence, at most
 GAPS = [(a, b) for b in range(2, REACH + 1) for a in range(1, b)]
 NEAR = 0.45  # words less alike than this are unrelated and count as 0
-REMEMBERED = 1_000_000  # words that a task remembers at most
+REMEMBERED = 400_000  # words that a task remembers at most
 SPACED = re.compile(r"(?<!\S)(?:\S ){2,}\S(?!\S)")  # a word with its letters set apart
 
 
