@@ -11,6 +11,7 @@ anchors holds all that its part of the documents can match, and each shard build
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,10 @@ from roadlake.llm.store import saved
 ANCHOR = 3  # words
 CROWDED = 5_000  # documents with one anchor, from which on each of its windows is its own anchor
 SHARD = 100_000  # words in an automaton, from which on the next anchor starts another
+TOGETHER = 1 << 20  # bytes of texts whose anchors are sought at once; a longer text is alone
+
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+MIXER = np.uint64(0x9E3779B97F4A7C15)  # 2**64 by the golden ratio
 
 
 class SuffixAutomaton:
@@ -85,36 +90,93 @@ class SuffixAutomaton:
         return found[size - 1:]
 
 
+@dataclass
+class Windows:
+    """The windows of one text: where its words start and end in some bytes, and per window its
+    anchor and a hash of all its words."""
+
+    text: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    anchors: np.ndarray
+    wholes: np.ndarray
+
+    def words(self, first: int, last: int) -> bytes:
+        """The words from one to another, joined by spaces."""
+        return b" ".join(self.text[self.starts[first]:self.ends[last]].tobytes().split())
+
+
 class Anchors:
-    """Finds the anchors of windows of ``size`` words."""
+    """Finds the anchors of windows of ``size`` words, for many texts at once."""
 
     def __init__(self, size: int):
         self.size, self.words = size, min(ANCHOR, size)
-        self.codes: dict[bytes, int] = {}
         self.factors = np.random.default_rng(size).integers(1, 1 << 63, size, dtype=np.uint64) | np.uint64(1)
 
+    def of(self, column: pa.Array) -> Iterator[Windows]:
+        """The windows of each text."""
+        column = column.fill_null("")
+        ends = np.frombuffer(column.buffers()[1], np.int32, len(column) + 1, 4 * column.offset).astype(np.int64)
+        at = 0
+        while at < len(column):
+            # A few texts at a time, so that arrays stay in the processor's cache.
+            to = max(at + 1, int(np.searchsorted(ends, ends[at] + TOGETHER, "right")) - 1)
+            data = column.buffers()[2]
+            yield from self._of(data[int(ends[at]):int(ends[to])] if data else b"", ends[at:to + 1] - ends[at])
+            at = to
+
+    def _of(self, text: pa.Buffer | bytes, edges: np.ndarray) -> Iterator[Windows]:
+        padded = np.frombuffer(bytes(text) + bytes(8), np.uint8)
+        outside = np.append(True, (padded == 32) | (padded - np.uint8(9) < 5))
+        outside[-8:] = True
+        starts, ends = outside[:-1] & ~outside[1:], ~outside[:-1] & outside[1:]
+        inner = edges[1:-1]
+        inner = inner[inner < len(padded) - 8]
+        touching = inner[~outside[inner] & ~outside[inner + 1]]  # words that only the texts' edge parts
+        starts[touching] = ends[touching] = True
+        starts, ends = np.flatnonzero(starts), np.flatnonzero(ends)
+        bounds = np.searchsorted(starts, edges).tolist()
+        anchors, wholes = self._anchors(self._codes(padded, starts, ends - starts), ends - starts)
+        for first, last in zip(bounds[:-1], bounds[1:], strict=True):
+            windows = slice(first, max(first, last - self.size + 1))
+            yield Windows(padded, starts[first:last], ends[first:last], anchors[windows], wholes[windows])
+
+    def _codes(self, padded: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """A number for each word, from its length and first 64 bytes: words are told apart by
+        the automata, so longer ones with equal numbers do no harm."""
+        eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+        codes = lengths.astype(np.uint64)
+        rows = np.arange(len(starts))
+        for done in range(0, 64, 8):
+            rows = rows[lengths[rows] > done]
+            if not len(rows):
+                break
+            own = eights[starts[rows] + done] & FIRST_BYTES[np.minimum(lengths[rows] - done, 8)]
+            mixed = (codes[rows] ^ own) * MIXER
+            codes[rows] = mixed ^ (mixed >> np.uint64(32))
+        return codes * MIXER
+
     def _mixed(self, codes: np.ndarray, words: int) -> np.ndarray:
-        n = len(codes) - words + 1
-        mixed = sum(codes[i:i + n] * self.factors[i] for i in range(words))
+        n = max(0, len(codes) - words + 1)
+        mixed = np.zeros(n, np.uint64)
+        for i in range(words):
+            mixed += codes[i:i + n] * self.factors[i]
         return (mixed ^ (mixed >> np.uint64(29))) * self.factors[0]
 
-    def of(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def _anchors(self, codes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per window, its anchor and a hash of all its words (both as signed numbers)."""
-        from xxhash import xxh64_intdigest
-
-        if len(words) < self.size:
+        if len(codes) < self.size:
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        if len(self.codes) > 1_000_000:
-            self.codes.clear()
-        for word in set(words).difference(self.codes):
-            self.codes[word] = xxh64_intdigest(word)
-        codes = np.array([self.codes[w] for w in words], np.uint64)
-        letters = np.cumsum([0, *map(len, words)])
+        letters = np.append(0, np.cumsum(lengths))
         letters = np.minimum(letters[self.words:] - letters[:-self.words], 127).astype(np.uint64)
         # The smallest has most letters, so that anchors are rare; then chance decides.
-        order = (np.uint64(127) - letters) << np.uint64(56) | self._mixed(codes, self.words) >> np.uint64(8)
-        anchors = np.lib.stride_tricks.sliding_window_view(order, self.size - self.words + 1).min(axis=1)
-        return anchors.view(np.int64), self._mixed(codes, self.size).view(np.int64)
+        least = (np.uint64(127) - letters) << np.uint64(56) | self._mixed(codes, self.words) >> np.uint64(8)
+        width, covered = self.size - self.words + 1, 1
+        while covered < width:
+            step = min(covered, width - covered)
+            least = np.minimum(least[:-step], least[step:])
+            covered += step
+        return least.view(np.int64), self._mixed(codes, self.size).view(np.int64)
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -126,7 +188,9 @@ def _shared_anchors(docs: DataFrame, size: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchors = Anchors(size)
         for batch in batches:
-            own = [np.unique(anchors.of(split_words(t))[0]) for t in batch.column("text").to_pylist()]
+            if not batch.num_rows:
+                continue
+            own = [np.unique(w.anchors) for w in anchors.of(batch.column("text"))]
             rows = np.repeat(np.arange(len(own)), [len(x) for x in own])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(rows)), pa.array(np.concatenate(own))],
                                              names=["doc_id", "anchor"])
@@ -157,19 +221,18 @@ def _runs(docs: DataFrame, anchors: DataFrame, size: int, distinct: bool) -> Dat
     """The runs of windows with shared anchors: ``doc_id, start, anchor, digest``, or only the
     distinct ones of each batch, ``anchor, words, first, last``, with their outer document ids."""
     def runs(batch: pa.RecordBatch, find: Anchors) -> Iterator[tuple[int, int, int, bytes]]:
-        for doc_id, text, shared, crowded in zip(*(batch.column(c).to_pylist() for c in (
-                "doc_id", "text", "shared", "crowded")), strict=True):
-            words = split_words(text)
-            anchor, whole = find.of(words)
+        for windows, doc_id, shared, crowded in zip(find.of(batch.column("text")), *(
+                batch.column(c).to_pylist() for c in ("doc_id", "shared", "crowded")), strict=True):
+            anchor = windows.anchors
             keep = np.isin(anchor, np.array(shared, np.int64))
             if crowded:
-                anchor = np.where(np.isin(anchor, np.array(crowded, np.int64)), whole, anchor)
+                anchor = np.where(np.isin(anchor, np.array(crowded, np.int64)), windows.wholes, anchor)
             new = np.append(True, (anchor[1:] != anchor[:-1]) | (keep[1:] != keep[:-1]))[:len(anchor)]
             starts = np.flatnonzero(new)
             ends = np.append(starts[1:], len(anchor))[keep[starts]].tolist()
             starts = starts[keep[starts]]
             for start, end, own in zip(starts.tolist(), ends, anchor[starts].tolist(), strict=True):
-                yield doc_id, start, own, b" ".join(words[start:end + size - 1])
+                yield doc_id, start, own, windows.words(start, end + size - 2)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh64_intdigest
@@ -257,8 +320,11 @@ def drop_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
             out = []
             for doc_id, text, drops in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "drops")), strict=True):
                 words = split_words(text)
+                if not drops:
+                    out.append((doc_id, b" ".join(words).decode(), len(words), 0))
+                    continue
                 edges = np.zeros(len(words) + 1, np.int64)
-                for run in drops or ():
+                for run in drops:
                     at = run["start"] + np.flatnonzero(np.array(run["holders"]) < doc_id)
                     np.add.at(edges, at, 1)
                     np.add.at(edges, at + size, -1)
