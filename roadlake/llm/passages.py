@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,66 +35,65 @@ class SuffixAutomaton:
     has it.  A state stands for sequences that end at the same places."""
 
     def __init__(self, texts: list[tuple[list[bytes], int]]):
-        self.next: list[dict] = [{}]
-        self.link, self.length, self.first = [-1], [0], [1 << 62]
+        following: list[dict] = [{}]
+        link, length, first = [-1], [0], [1 << 62]
         last = 0
-        for number, (words, first) in enumerate(texts):
+        for number, (words, holder) in enumerate(texts):
             for word in (*words, number):  # a number ends each text, as no text has it
-                last = self._extend(last, word, first)
-        for state in sorted(range(1, len(self.link)), key=self.length.__getitem__, reverse=True):
-            up = self.link[state]
-            if self.first[state] < self.first[up]:
-                self.first[up] = self.first[state]
-
-    def _state(self, length: int, link: int, following: dict, first: int) -> int:
-        self.next.append(following)
-        self.length.append(length)
-        self.link.append(link)
-        self.first.append(first)
-        return len(self.link) - 1
-
-    def _extend(self, last: int, word: bytes | int, first: int) -> int:
-        new = self._state(self.length[last] + 1, 0, {}, first)
-        at = last
-        while at >= 0 and word not in self.next[at]:
-            self.next[at][word] = new
-            at = self.link[at]
-        if at < 0:
-            return new
-        old = self.next[at][word]
-        if self.length[old] > self.length[at] + 1:
-            # Only the shorter sequences of the old state end here too: they get their own.
-            split = self._state(self.length[at] + 1, self.link[old], self.next[old].copy(), 1 << 62)
-            self.link[old] = split
-            while at >= 0 and self.next[at].get(word) == old:
-                self.next[at][word] = split
-                at = self.link[at]
-            old = split
-        self.link[new] = old
-        return new
+                new, at = len(link), last
+                following.append({})
+                length.append(length[last] + 1)
+                first.append(holder)
+                while at >= 0 and word not in following[at]:
+                    following[at][word] = new
+                    at = link[at]
+                if at < 0:
+                    link.append(0)
+                else:
+                    old = following[at][word]
+                    link.append(old)
+                    if length[old] > length[at] + 1:
+                        # Only the shorter sequences of the old state end here too: they get their own.
+                        split = new + 1
+                        following.append(following[old].copy())
+                        length.append(length[at] + 1)
+                        first.append(1 << 62)
+                        link.append(link[old])
+                        link[old] = link[new] = split
+                        while at >= 0 and following[at].get(word) == old:
+                            following[at][word] = split
+                            at = link[at]
+                last = new
+        for state in np.argsort(length)[:0:-1].tolist():
+            up = link[state]
+            if first[state] < first[up]:
+                first[up] = first[state]
+        self.next, self.link, self.length, self.first = following, link, length, first
 
     def first_holders(self, words: list[bytes], size: int) -> list[int | None]:
         """For each window of ``size`` words, the smallest number of a text that has it (None:
         no text does), from the matching statistics at its last word."""
+        following, link, length, first = self.next, self.link, self.length, self.first
         state, matched, found = 0, 0, []
         for word in words:
-            while state and word not in self.next[state]:
-                state = self.link[state]
-                matched = self.length[state]
-            if word in self.next[state]:
-                state, matched = self.next[state][word], matched + 1
+            while state and word not in following[state]:
+                state = link[state]
+                matched = length[state]
+            if word in following[state]:
+                state, matched = following[state][word], matched + 1
             # What is over the window's length doesn't matter.
-            while self.length[self.link[state]] >= size:
-                state = self.link[state]
-            matched = min(matched, self.length[state])
-            found.append(self.first[state] if matched >= size else None)
+            while length[link[state]] >= size:
+                state = link[state]
+            if matched > length[state]:
+                matched = length[state]
+            found.append(first[state] if matched >= size else None)
         return found[size - 1:]
 
 
 @dataclass
 class Windows:
-    """The windows of one text: where its words start and end in some bytes, and per window its
-    anchor and a hash of all its words."""
+    """The windows of one text: the bytes that it lies in, where its words start and end there,
+    and per window its anchor and a hash of all its words."""
 
     text: np.ndarray
     starts: np.ndarray
@@ -101,9 +101,14 @@ class Windows:
     anchors: np.ndarray
     wholes: np.ndarray
 
-    def words(self, first: int, last: int) -> bytes:
-        """The words from one to another, joined by spaces."""
-        return b" ".join(self.text[self.starts[first]:self.ends[last]].tobytes().split())
+    def words(self, first: np.ndarray, last: np.ndarray) -> Iterator[bytes]:
+        """The words from each of ``first`` to that of ``last``, joined by spaces."""
+        if not len(first):
+            return iter(())
+        joined = b" ".join(self.text[self.starts[0]:self.ends[-1]].tobytes().split())
+        after = np.cumsum(self.ends - self.starts + 1)
+        begins = (after - (self.ends - self.starts + 1))[first].tolist()
+        return (joined[a:b] for a, b in zip(begins, (after[last] - 1).tolist(), strict=True))
 
 
 class Anchors:
@@ -229,10 +234,9 @@ def _runs(docs: DataFrame, anchors: DataFrame, size: int, distinct: bool) -> Dat
                 anchor = np.where(np.isin(anchor, np.array(crowded, np.int64)), windows.wholes, anchor)
             new = np.append(True, (anchor[1:] != anchor[:-1]) | (keep[1:] != keep[:-1]))[:len(anchor)]
             starts = np.flatnonzero(new)
-            ends = np.append(starts[1:], len(anchor))[keep[starts]].tolist()
+            ends = np.append(starts[1:], len(anchor))[keep[starts]]
             starts = starts[keep[starts]]
-            for start, end, own in zip(starts.tolist(), ends, anchor[starts].tolist(), strict=True):
-                yield doc_id, start, own, windows.words(start, end + size - 2)
+            yield from zip(repeat(doc_id), starts.tolist(), anchor[starts].tolist(), windows.words(starts, ends + size - 2))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh64_intdigest
@@ -317,19 +321,21 @@ def drop_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for doc_id, text, drops in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "drops")), strict=True):
-                words = split_words(text)
-                if not drops:
-                    out.append((doc_id, b" ".join(words).decode(), len(words), 0))
-                    continue
-                edges = np.zeros(len(words) + 1, np.int64)
-                for run in drops:
-                    at = run["start"] + np.flatnonzero(np.array(run["holders"]) < doc_id)
-                    np.add.at(edges, at, 1)
-                    np.add.at(edges, at + size, -1)
-                covered = np.cumsum(edges)[:-1] > 0
-                kept = [w for w, gone in zip(words, covered.tolist(), strict=True) if not gone]
+            out, drops = [], batch.column("drops")
+            run_of = np.append(0, np.cumsum(drops.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))).astype(int)
+            starts, holders = drops.flatten().flatten()
+            window_of = np.append(0, np.cumsum(holders.value_lengths().to_numpy())).astype(int)
+            holders, starts = holders.flatten().to_numpy(), starts.to_numpy()
+            # Each window's first word, in the order of the holders.
+            firsts = np.arange(len(holders)) + np.repeat(starts - window_of[:-1], np.diff(window_of))
+            bounds = window_of[run_of].tolist()
+            for row, (doc_id, text) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True)):
+                words = kept = split_words(text)
+                own = slice(bounds[row], bounds[row + 1])
+                if own.start < own.stop:
+                    at = firsts[own][holders[own] < doc_id]
+                    edges = np.bincount(at, minlength=len(words) + 1) - np.bincount(at + size, minlength=len(words) + 1)
+                    kept = list(compress(words, (np.cumsum(edges) == 0).tolist()))
                 out.append((doc_id, b" ".join(kept).decode(), len(words), len(words) - len(kept)))
             yield _record_batch(out, {"doc_id": pa.int64(), "text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64()})
 
