@@ -20,8 +20,14 @@ def lines_of(text: Column) -> Column:
 def line_digest(line: Column, min_length: int) -> Column:
     """128 bits of a line without its case (A-Z) and outer white space; null for lines of
     under ``min_length`` characters then, which are never compared."""
-    key = F.translate(F.btrim(line, F.lit(SPACE)), string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(F.length(key) >= min_length, F.struct(F.xxhash64(key).alias("a"), F.xxhash64(F.lit(1), key).alias("b")))
+    trimmed = F.btrim(line, F.lit(SPACE))
+    # lower() is faster but changes other letters too, so it is for pure ASCII.
+    key = F.when(F.length(line) == F.octet_length(line), F.lower(trimmed)).otherwise(
+        F.translate(trimmed, string.ascii_uppercase, string.ascii_lowercase))
+    # As an array's element, the key is worked out once, not wherever it is named.
+    digest = F.transform(F.array(key), lambda k: F.when(
+        F.length(k) >= min_length, F.struct(F.xxhash64(k).alias("a"), F.xxhash64(F.lit(1), k).alias("b"))))[0]
+    return F.when(F.length(line) >= min_length, digest)
 
 
 def drop_repeated_lines(docs: DataFrame, min_length: int = 40, min_docs: int = 5) -> DataFrame:
