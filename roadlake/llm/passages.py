@@ -23,7 +23,7 @@ from roadlake.llm.store import saved
 
 ANCHOR = 3  # words
 CROWDED = 5_000  # documents with one anchor, from which on each of its windows is its own anchor
-SHARD = 100_000  # words in an automaton, from which on the next anchor starts another
+SHARD = 5_000  # words in an automaton, from which on the next anchor starts another; small ones stay in cache
 TOGETHER = 1 << 20  # bytes of texts whose anchors are sought at once; a longer text is alone
 
 FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
