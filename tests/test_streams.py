@@ -116,8 +116,8 @@ def test_track_journeys_equals_batch_reconstruction(spark, root):
 
 
 def test_track_journeys_across_batches_and_restart(spark, sf001):
-    """Readings delivered as four files in seq order, two before a stop and two after
-    a restart on the same checkpoint, give exactly the batch reconstruction."""
+    """Readings delivered out of order, some twice, before a stop and after a restart on the
+    same checkpoint, give exactly the batch reconstruction."""
     import time
 
     from roadlake.streaming.ingest import start_feed_sink
@@ -141,13 +141,14 @@ def test_track_journeys_across_batches_and_restart(spark, sf001):
         stream = spark.readStream.schema(ticks.schema).option("maxFilesPerTrigger", "1").parquet(inbox)
         drain([start_feed_sink(stateful.track_journeys(stream), out, ckpt, {"processingTime": "0 seconds"})])
 
-    deliver(0)
     deliver(1)
+    deliver(0)
     run()
-    deliver(2)
     deliver(3)
+    deliver(1)
+    deliver(2)
     run()
-    assert spark_rows(spark.read.parquet(out)) == spark_rows(J.reconstruct_journeys(spark, sf001))
+    assert spark_rows(stateful.journeys_so_far(spark, out)) == spark_rows(J.reconstruct_journeys(spark, sf001))
 
 
 def test_partition_by_date(spark, root):

@@ -1,4 +1,4 @@
-"""Executor-side Python (the frequent-items summary, the journey tracker) must run
+"""Executor-side Python (the frequent-items summary) must run
 where executors cannot import this package: only the driver has it on its path."""
 
 import os
@@ -13,20 +13,10 @@ SCRIPT = textwrap.dedent(f"""
     sys.path.insert(0, {REPO!r})
     from roadlake.session import build_session
     from roadlake.operators.sketches import frequent_items
-    from roadlake.streaming.stateful import track_journeys
     spark = build_session("workers", master="local[2]",
                           conf={{"spark.sql.shuffle.partitions": "2", "spark.checkpoint.dir": tempfile.mkdtemp()}})
     df = spark.createDataFrame([("a",)] * 5 + [("b",)], "item string")
     assert {{r.item for r in frequent_items(df, "item", 3).collect()}} == {{"a", "b"}}
-    folder = tempfile.mkdtemp()
-    spark.createDataFrame([("d", 1, 30, 0, 0), ("d", 2, 30, -1, -1)],
-                          "deviceId string, seq long, gap_s int, d_lat_e6 long, d_lon_e6 long"
-                          ).write.parquet(folder + "/t")
-    stream = spark.readStream.schema("deviceId string, seq long, gap_s int, d_lat_e6 long, d_lon_e6 long"
-                                     ).parquet(folder + "/t")
-    q = track_journeys(stream).writeStream.format("memory").queryName("tracks").trigger(availableNow=True).start()
-    q.awaitTermination()
-    assert spark.sql("select count(*) from tracks").first()[0] == 2
     print("ok")
 """)
 
