@@ -93,13 +93,13 @@ class SuffixAutomaton:
 @dataclass
 class Windows:
     """The windows of one text: the bytes that it lies in, where its words start and end there,
-    and per window its anchor and a hash of all its words."""
+    a number for each word, and each window's anchor."""
 
     text: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    codes: np.ndarray
     anchors: np.ndarray
-    wholes: np.ndarray
 
     def words(self, first: np.ndarray, last: np.ndarray) -> Iterator[bytes]:
         """The words from each of ``first`` to that of ``last``, joined by spaces."""
@@ -141,10 +141,11 @@ class Anchors:
         starts[touching] = ends[touching] = True
         starts, ends = np.flatnonzero(starts), np.flatnonzero(ends)
         bounds = np.searchsorted(starts, edges).tolist()
-        anchors, wholes = self._anchors(self._codes(padded, starts, ends - starts), ends - starts)
+        codes = self._codes(padded, starts, ends - starts)
+        anchors = self._anchors(codes, ends - starts)
         for first, last in zip(bounds[:-1], bounds[1:], strict=True):
-            windows = slice(first, max(first, last - self.size + 1))
-            yield Windows(padded, starts[first:last], ends[first:last], anchors[windows], wholes[windows])
+            yield Windows(padded, starts[first:last], ends[first:last], codes[first:last],
+                          anchors[first:max(first, last - self.size + 1)])
 
     def _codes(self, padded: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """A number for each word, from its length and first 64 bytes: words are told apart by
@@ -168,20 +169,25 @@ class Anchors:
             mixed += codes[i:i + n] * self.factors[i]
         return (mixed ^ (mixed >> np.uint64(29))) * self.factors[0]
 
-    def _anchors(self, codes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per window, its anchor and a hash of all its words (both as signed numbers)."""
+    def wholes(self, windows: Windows) -> np.ndarray:
+        """A hash of all words of each window."""
+        return self._mixed(windows.codes, self.size).view(np.int64)
+
+    def _anchors(self, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The anchor of each window."""
         if len(codes) < self.size:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+            return np.zeros(0, np.int64)
         letters = np.append(0, np.cumsum(lengths))
         letters = np.minimum(letters[self.words:] - letters[:-self.words], 127).astype(np.uint64)
-        # The smallest has most letters, so that anchors are rare; then chance decides.
-        least = (np.uint64(127) - letters) << np.uint64(56) | self._mixed(codes, self.words) >> np.uint64(8)
+        # The smallest has most letters, so that anchors are rare; then chance decides.  48 bits of it
+        # are enough, as equal anchors of other words do no harm, and a byte of zeros shuffles for free.
+        least = (np.uint64(127) - letters) << np.uint64(56) | self._mixed(codes, self.words) >> np.uint64(16) << np.uint64(8)
         width, covered = self.size - self.words + 1, 1
         while covered < width:
             step = min(covered, width - covered)
             least = np.minimum(least[:-step], least[step:])
             covered += step
-        return least.view(np.int64), self._mixed(codes, self.size).view(np.int64)
+        return least.view(np.int64)
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -231,7 +237,7 @@ def _runs(docs: DataFrame, anchors: DataFrame, size: int, distinct: bool) -> Dat
             anchor = windows.anchors
             keep = np.isin(anchor, np.array(shared, np.int64))
             if crowded:
-                anchor = np.where(np.isin(anchor, np.array(crowded, np.int64)), windows.wholes, anchor)
+                anchor = np.where(np.isin(anchor, np.array(crowded, np.int64)), find.wholes(windows), anchor)
             new = np.append(True, (anchor[1:] != anchor[:-1]) | (keep[1:] != keep[:-1]))[:len(anchor)]
             starts = np.flatnonzero(new)
             ends = np.append(starts[1:], len(anchor))[keep[starts]]

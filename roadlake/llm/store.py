@@ -11,5 +11,5 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once as Parquet under the session's shared checkpoint folder and
     read back: later jobs neither repeat its work nor depend on the executors that did it."""
     path = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
