@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm import lines, mixing, neighbours, packing, passages, simhash, token_counts, top_k, toxicity
+from roadlake.llm import byte_pairs, lines, mixing, neighbours, packing, passages, simhash, token_counts, top_k, toxicity
 from roadlake.llm.tokens import with_token_counts
 
 
@@ -71,3 +71,12 @@ def corpus_passage_dedup(spark: SparkSession, root: str) -> DataFrame:
     words or more that they are in, and a digest of the text left."""
     kept = passages.drop_repeated_passages(_table(spark, root, "documents"), size=13)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def corpus_byte_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: how many tokens it has, a digest of their ids, and one of what they decode to."""
+    encoded = byte_pairs.encode(_table(spark, root, "documents").select("doc_id", "text")).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"))
+    return byte_pairs.decode(encoded).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
