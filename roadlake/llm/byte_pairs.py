@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +20,8 @@ from roadlake.llm.tokens import UNITS, vocabulary
 
 NEVER = 1 << 62  # stands for a pair that is no token
 PLACE = (1 << 31) - 1
+AT_ONCE = 1 << 20  # bytes whose trees are held at once, at most, unless one unit is longer
 REMEMBERED = 300_000  # units that a task remembers at most
-WORD = 40  # characters of a unit that is remembered, at most
 
 
 def read_ranks(ranks: bytes) -> dict[bytes, int]:
@@ -29,73 +29,98 @@ def read_ranks(ranks: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
 
 
-def merge(unit: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one unit.
+class Merger:
+    """Merges the bytes of many units in step, each by its own segment tree.
 
-    A segment tree over the unit's bytes has a leaf for each byte where a token with a right
-    neighbour starts: the rank of the two together, then the place.  So its root names the next
-    merge, which changes the leaves of at most three places.
+    A unit's tree has a leaf for each byte where a token with a right neighbour starts: the rank of
+    the two together, then the place.  So its root names the unit's next merge, after which the
+    leaves of at most three places change, and with them the nodes above.
     """
-    size = len(unit)
-    if unit in ranks or size < 2:
-        return [ranks[unit]] if size else []
-    rank_of, leaves = ranks.get, size - 1
-    tree = [NEVER] * leaves
-    for i in range(leaves):
-        rank = rank_of(unit[i:i + 2])
-        tree.append(NEVER if rank is None else rank << 31 | i)
-    for node in range(leaves - 1, 0, -1):
-        left, right = tree[2 * node], tree[2 * node + 1]
-        tree[node] = left if left < right else right
-    ends = list(range(1, size + 1))  # of the token that starts at a byte
-    before = list(range(-1, size))  # start of the token before the one that starts at a byte
-    while (first := tree[1]) != NEVER:
-        start = first & PLACE
-        gone = ends[start]
-        end = ends[start] = ends[gone]
-        before[end] = start
-        changed = [(start, unit[start:ends[end]] if end < size else None)]
-        if gone < leaves:
-            changed.append((gone, None))
-        if start:
-            changed.append((before[start], unit[before[start]:end]))
-        for place, pair in changed:
-            rank = rank_of(pair)
-            node = leaves + place
-            tree[node] = value = NEVER if rank is None else rank << 31 | place
-            while node > 1:
-                other = tree[node ^ 1]
-                if other < value:
-                    value = other
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.ranks, self.many = ranks, max(ranks.values(), default=0) + 1
+        self.byte = np.array([ranks.get(bytes([b]), -1) for b in range(256)])
+        pairs = {ranks[token[:i]] * self.many + ranks[token[i:]]: rank for token, rank in ranks.items()
+                 for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks}
+        self.pairs = np.array(sorted(pairs), np.int64)
+        self.unions = np.array([pairs[p] for p in self.pairs.tolist()], np.int64)
+
+    def _leaves(self, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """The leaves for pairs of tokens; a token of -1 is none."""
+        if not len(self.pairs):
+            return np.full(len(place), NEVER)
+        pair = left * self.many + right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where((self.pairs[at] == pair) & (left >= 0) & (right >= 0), self.unions[at] << 31 | place, NEVER)
+
+    def _merge(self, units: list[bytes], width: int) -> list[bytes]:
+        """The ids of units of 2 to ``width`` bytes, a power of two."""
+        rows, sizes = np.arange(len(units)), np.array([len(u) for u in units])
+        filled = np.arange(width + 1) < sizes[:, None]
+        tokens = np.full((len(units), width + 1), -1)
+        tokens[filled] = self.byte[np.frombuffer(b"".join(units), np.uint8)]
+        places = np.arange(width)
+        ends = np.tile(np.arange(1, width + 2), (len(units), 1))  # of the token that starts at a byte
+        before = np.tile(np.arange(-1, width), (len(units), 1))  # where the token before it starts
+        tree = np.empty((len(units), 2 * width), np.int64)
+        tree[:, width:] = self._leaves(tokens[:, :-1].ravel(), tokens[:, 1:].ravel(), np.tile(places, len(units))).reshape(-1, width)
+        level = width
+        while level > 1:
+            tree[:, level // 2:level] = np.minimum(tree[:, level:2 * level:2], tree[:, level + 1:2 * level:2])
+            level //= 2
+        while len(rows := rows[tree[rows, 1] != NEVER]):
+            first = tree[rows, 1]
+            start = first & PLACE
+            gone = ends[rows, start]
+            end = ends[rows, gone]
+            previous = before[rows, start]
+            tokens[rows, start], tokens[rows, gone] = first >> 31, -1
+            ends[rows, start], before[rows, end] = end, start
+            tree[rows, width + gone] = NEVER
+            tree[rows, width + start] = self._leaves(tokens[rows, start], tokens[rows, end], start)
+            follows = previous >= 0
+            own, place = rows[follows], previous[follows]
+            tree[own, width + place] = self._leaves(tokens[own, place], tokens[own, start[follows]], place)
+            changed, node = np.concatenate([rows, rows, own]), width + np.concatenate([start, gone, place])
+            for _ in range(width.bit_length() - 1):
                 node >>= 1
-                if tree[node] == value:
-                    break
-                tree[node] = value
-    ids, at = [], 0
-    while at < size:
-        ids.append(ranks[unit[at:ends[at]]])
-        at = ends[at]
-    return ids
-
-
-def encoder(ranks: dict[bytes, int]) -> Callable[[str], Iterator[int]]:
-    """A function from a text to its ids.  Strings of special tokens in a text are ordinary text."""
+                tree[changed, node] = np.minimum(tree[changed, 2 * node], tree[changed, 2 * node + 1])
+        live = tokens >= 0
+        ids, stops = tokens[live].astype("<i4").tobytes(), (4 * np.cumsum(live.sum(axis=1))).tolist()
+        return [ids[a:b] for a, b in zip([0, *stops], stops)]
+
+    def ids(self, units: list[bytes]) -> list[bytes]:
+        """The ids of each unit, as 32-bit numbers; a unit that is a token has that one."""
+        found = [self.ranks[u].to_bytes(4, "little") if u in self.ranks else b"" for u in units]
+        open_ = sorted((i for i, u in enumerate(units) if u and not found[i]), key=lambda i: len(units[i]))
+        at = 0
+        while at < len(open_):
+            width = 1 << (len(units[open_[at]]) - 1).bit_length()
+            upto = at + 1
+            while upto < len(open_) and len(units[open_[upto]]) <= width and (upto - at) * width < AT_ONCE:
+                upto += 1
+            for i, own in zip(open_[at:upto], self._merge([units[i] for i in open_[at:upto]], width), strict=True):
+                found[i] = own
+            at = upto
+        return found
+
+
+def encoder(ranks: dict[bytes, int]) -> Callable[[list[str]], Iterator[np.ndarray]]:
+    """A function from texts to the ids of each.  Strings of special tokens in a text are ordinary text."""
     import regex
 
-    units = regex.compile(UNITS)
-    known: dict[str, list[int]] = {}
+    units, merger = regex.compile(UNITS), Merger(ranks)
+    known: dict[str, bytes] = {}
 
-    def ids_of(unit: str) -> list[int]:
-        ids = known.get(unit)
-        if ids is None:
-            ids = merge(unit.encode(), ranks)
-            if len(unit) <= WORD:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                known[unit] = ids
-        return ids
+    def ids_of(texts: list[str]) -> Iterator[np.ndarray]:
+        if len(known) > REMEMBERED:
+            known.clear()
+        split = [units.findall(text) for text in texts]
+        new = list(set().union(*split).difference(known))
+        known.update(zip(new, merger.ids([unit.encode() for unit in new]), strict=True))
+        return (np.frombuffer(b"".join(map(known.__getitem__, own)), "<i4") for own in split)
 
-    return lambda text: chain.from_iterable(map(ids_of, units.findall(text)))
+    return ids_of
 
 
 def _replace(table: DataFrame, column: str, new: str, kind: str,
@@ -125,7 +150,7 @@ def encode(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
         ids_of = encoder(read_ranks(ranks.value))
 
         def apply(texts: pa.Array) -> pa.Array:
-            found = [np.fromiter(ids_of(t or ""), np.int32) for t in texts.to_pylist()]
+            found = list(ids_of([t or "" for t in texts.to_pylist()]))
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
             return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
 
@@ -136,12 +161,19 @@ def encode(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
 
 def decode(encoded: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
     """``encoded`` with ``text`` in place of ``ids``, as the bytes that the ids stand for: a list
-    that was cut may begin or end within a character.  Null ids give no bytes, and an id outside
-    the vocabulary raises KeyError."""
+    that was cut may begin or end within a character.  Null ids give null, and an id outside the
+    vocabulary raises an error."""
     ranks = vocabulary(encoded.sparkSession, vocabulary_path)
 
     def start() -> Callable[[pa.Array], pa.Array]:
-        tokens = {rank: token for token, rank in read_ranks(ranks.value).items()}
-        return lambda ids: pa.array([b"".join(map(tokens.__getitem__, own or [])) for own in ids.to_pylist()], pa.binary())
+        of = {rank: token for token, rank in read_ranks(ranks.value).items()}
+        tokens = pa.array([of.get(i) for i in range(max(of) + 1)], pa.binary())
+
+        def apply(ids: pa.Array) -> pa.Array:
+            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()], dtype=np.int32)
+            own = pa.ListArray.from_arrays(pa.array(ends), tokens.take(ids.flatten()), mask=ids.is_null())
+            return pc.binary_join(own, b"")
+
+        return apply
 
     return _replace(encoded, "ids", "text", "binary", start)

@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 
 from roadlake.llm import byte_pairs, tokens
@@ -25,17 +26,19 @@ def test_ids_are_those_of_the_library_and_decode_to_the_text(spark, coding):
     assert encoded.columns == [c for c in SCHEMA.replace(",", "").split()[::2] if c not in ("text", "score")] + ["ids"]
     assert {r.doc_id: r.ids for r in encoded.collect()} == {i: coding.encode_ordinary(t or "") for i, t in enumerate(texts)}
     assert {r.doc_id: r.text for r in byte_pairs.decode(encoded).collect()} == {i: (t or "").encode() for i, t in enumerate(texts)}
+    cut = encoded.selectExpr("if(doc_id % 2 = 0, slice(ids, 2, 1), null) as ids").distinct()
+    assert {r.text for r in byte_pairs.decode(cut).collect()} == {None, b""} | {
+        coding.decode_single_token_bytes(ids[1]) for i, t in enumerate(texts) if i % 2 == 0 and len(ids := coding.encode_ordinary(t or "")) > 1}
     assert byte_pairs.decode(byte_pairs.encode(documents(spark, ["a"]).limit(0))).count() == 0
 
 
 def test_the_leftmost_pair_of_lowest_rank_merges_first():
-    ranks = {b"a": 0, b"b": 1, b"aa": 2, b"ab": 3, b"aab": 4}
-    assert byte_pairs.merge(b"aaaab", ranks) == [2, 4]
-    assert byte_pairs.merge(b"aaab", ranks) == [2, 3]
-    assert byte_pairs.merge(b"", ranks) == []
+    merger = byte_pairs.Merger({b"a": 0, b"b": 1, b"aa": 2, b"ab": 3, b"aab": 4})
+    found = merger.ids([b"aaaab", b"aaab", b"", b"aab", b"aaa"])
+    assert [np.frombuffer(ids, "<i4").tolist() for ids in found] == [[2, 4], [2, 3], [], [4], [2, 0]]
+    assert byte_pairs.Merger({b"a": 0}).ids([b"aa"]) == [bytes(8)]
 
 
 def test_very_long_units_are_encoded_whole(coding):
-    ids_of = byte_pairs.encoder(coding._mergeable_ranks)
-    for unit in ("x" * 100_000, "ab" * 50_000):
-        assert list(ids_of(unit)) == coding.encode_ordinary(unit)
+    units = ["x" * 20_000, "ab" * 10_000, "abc"]
+    assert list(map(list, byte_pairs.encoder(coding._mergeable_ranks)(units))) == list(map(coding.encode_ordinary, units))
