@@ -22,7 +22,7 @@ from roadlake.llm.store import saved
 from roadlake.operators.ordered import previous_row
 
 WORD = r"[^\x20\x09-\x0D]+"
-CELLS = 4_000_000  # turns of a matrix, padding included, unless one conversation is longer
+CELLS = 1_000_000  # turns of a matrix, padding included, unless one conversation is longer
 SUMS = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
 EDGE = pa.list_(pa.struct([("node", pa.binary()), ("words", pa.int64())]))
 PARTS = pa.schema([
@@ -77,26 +77,26 @@ def _nodes(rows: pa.RecordBatch, number: int) -> Iterator[pa.RecordBatch]:
     later_saved = np.cumsum((words * ~starts_node)[:, ::-1], axis=1)[:, ::-1]
     # The last of the equal conversations that no other one continues is a leaf.
     leaf = np.append((sizes[:-1] > 0) & apart[np.arange(1, len(sizes)), sizes[:-1] - 1], True)
-    above, block, names = conv, np.zeros(len(sizes), np.int64), [None]  # one level up
+    above, block, names = conv.copy(), np.zeros(len(sizes), np.int64), [None]  # one level up
     for d in range(depth + 1):
-        starts = np.flatnonzero(apart[:, d - 1]) if d else np.zeros(1, np.int64)
-        parents = [names[b] for b in block[starts].tolist()]
-        smallest, counts = np.minimum.reduceat(conv, starts), np.diff(np.append(starts, len(sizes)))
+        live = np.flatnonzero(sizes >= d)
+        starts = np.flatnonzero(starts_node[live, d - 1]) if d else np.zeros(1, np.int64)
+        first = live[starts]
+        parents, own_parents = [names[b] for b in block[first].tolist()], above[first] if d else [None]
+        smallest, counts = np.minimum.reduceat(conv[live], starts), np.diff(np.append(starts, len(live)))
         sums = [np.add.reduceat(x.astype(np.int64), starts) for x in (
-            starts_node[:, d], leaf, later_saved[:, max(d - 1, 0)], sizes == d)]
-        members = [conv[a:a + n].tolist() for a, n in zip(starts.tolist(), sums.pop().tolist(), strict=True)]
+            starts_node[live, d], leaf[live], later_saved[live, max(d - 1, 0)], sizes[live] == d)]
+        members = [conv[a:a + n].tolist() for a, n in zip(first.tolist(), sums.pop().tolist(), strict=True)]
         digests = [hashlib.sha256(",".join(map(str, m)).encode()).hexdigest() for m in members]
-        own_parents = above[starts] if d else [None]
-        block, names = np.repeat(np.arange(len(starts)), counts), [None] * len(starts)
+        block[live], names = np.repeat(np.arange(len(starts)), counts), [None] * len(starts)
+        above[live] = smallest[block[live]]
         for row, way in zip(outer, ways, strict=True):
             if d < len(way):
                 names[block[row]] = way[d]["node"]
         edges = [[way] if d == 0 else [None] * len(starts) for way in ways]
         columns = [names, parents, np.full(len(starts), number), smallest, np.full(len(starts), d), own_parents,
                    counts, *sums, digests, [m if name is not None else None for m, name in zip(members, names)], *edges]
-        found = pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, PARTS, strict=True)], schema=PARTS)
-        yield found.filter(pa.array(ids[starts, d - 1] >= 0)) if d else found
-        above = smallest[block]
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, PARTS, strict=True)], schema=PARTS)
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -33,7 +33,7 @@ def found(df):
     return sorted(map(tuple, df.collect()), key=lambda r: r[:2])
 
 
-@pytest.mark.parametrize("cells", [1, 12, 4_000_000])
+@pytest.mark.parametrize("cells", [1, 12, 1_000_000])
 def test_tree_equals_one_built_turn_by_turn(spark, monkeypatch, cells):
     monkeypatch.setattr(prefixes, "CELLS", cells)
     rand = random.Random(cells)
