@@ -169,7 +169,9 @@ def collapse_runs(docs: DataFrame, least: int = 12) -> DataFrame:
     read_schema = table.select("rest", "text", F.lit(0).cast("long").alias("number"), F.lit(True).alias("repeats")).schema
     own = saved(table.mapInArrow(read, read_schema), "document-words")
     dealt = own.where("repeats").select("number", "text").mapInArrow(
-        cut, "number long, start long, low long, high long, words array<int>").repartition("number", "low", "start")
+        cut, "number long, start long, low long, high long, words array<int>")
+    # Tiles are small but take long, so they are dealt to all partitions, however few bytes they are.
+    dealt = dealt.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "number", "low", "start")
     parts = dealt.mapInArrow(solve, "number long, period long, start long, end long")
     # Parts of one run overlap by its period or more, two runs of one period by less.
     run = Window.partitionBy("number", "period").orderBy("start", "end")

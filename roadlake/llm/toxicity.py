@@ -8,6 +8,7 @@ method), and a linear machine over these is trained on labelled texts.
 
 from __future__ import annotations
 
+import math
 import re
 import string
 from collections.abc import Iterator
@@ -18,11 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlake.llm.slices import slices
+
 DECAY = 0.6  # factor for each letter that a subsequence spans
 REACH = 4  # letters from the first to the last of a subsequence, at most
 GAPS = [(a, b) for b in range(2, REACH + 1) for a in range(1, b)]
 NEAR = 0.45  # words less alike than this are unrelated and count as 0
-REMEMBERED = 400_000  # words that a task remembers at most
+REMEMBERED = 200_000  # words that a task remembers at most
+LUCKY = 1  # landmarks that chance may choose
+TEXT_AT_ONCE = 1_000_000  # bytes of the texts scored at once, unless one is longer
+AT_ONCE = 20_000  # words compared with the landmarks at once
 SPACED = re.compile(r"(?<!\S)(?:\S ){2,}\S(?!\S)")  # a word with its letters set apart
 
 
@@ -105,8 +111,9 @@ def nearness(texts: Iterator[list[str | None]], landmarks: Landmarks) -> Iterato
             known.clear()
         new = list(set().union(*split).difference(known))
         known.update(dict.fromkeys(new))
-        which, values = landmarks.likeness([w.strip(string.punctuation) for w in new])
-        known.update((new[i], v) for i, v in zip(which, values, strict=True))
+        for at in range(0, len(new), AT_ONCE):
+            which, values = landmarks.likeness([w.strip(string.punctuation) for w in new[at:at + AT_ONCE]])
+            known.update((new[at + i], v) for i, v in zip(which, values, strict=True))
         out = np.zeros((len(some), len(landmarks.words)), np.float32)
         for row, words in enumerate(split):
             near = [v for v in map(known.__getitem__, words) if v is not None]
@@ -125,20 +132,23 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
 
 
 def _choose_landmarks(sample: DataFrame, most: int) -> list[str]:
-    """Words that tell toxic texts best by how many texts of each label have them, unlike each
-    other.  Rarer words than in one of 200 toxic texts are left out: chance picks among those."""
+    """Words that toxic texts have oftener than chance explains, the clearest first, unlike each other.
+
+    If a word had nothing to do with the labels, the odds of finding it in so many toxic texts would
+    be under exp(-evidence).  The bound lets chance choose ``LUCKY`` words, on average."""
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     seen = sample.select("toxic", F.explode(words).alias("word")).where(F.length("word").between(3, 40))
     of = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     bad, good = of.get(1, 0), of.get(0, 0)
     if not bad or not good:
         return []
-    share = F.col("n") / (bad + good)
-    counts = seen.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("bad")).where(
-        F.col("bad") >= max(3, bad / 200))
-    surplus = (F.col("bad") / bad - (F.col("n") - F.col("bad")) / good) / F.sqrt(share * (1 - share) * (1 / bad + 1 / good) + 1e-12)
-    telling = [r["word"] for r in counts.withColumn("surplus", surplus).where("surplus > 4").orderBy(
-        F.desc("surplus"), "word").limit(20 * most).collect()]
+    counts = seen.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("bad"))
+    share, usual = F.col("bad") / F.col("n"), bad / (bad + good)
+    clean = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - usual))).otherwise(0.0)
+    evidence = F.when(share > usual, F.col("n") * (share * F.log(share / usual) + clean)).otherwise(0.0)
+    bound = math.log(max(1, seen.select("word").distinct().count()) / LUCKY)
+    telling = [r["word"] for r in counts.withColumn("evidence", evidence).where(F.col("evidence") > bound).orderBy(
+        F.desc("evidence"), "word").limit(20 * most).collect()]
     chosen: list[str] = []
     for word in telling:
         if len(chosen) < most and (not chosen or not (Landmarks(chosen).likeness([word])[1] > 0.8).any()):
@@ -175,7 +185,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_landma
         labels: list[pa.Array] = []
 
         def texts() -> Iterator[list]:
-            for batch in batches:
+            for batch in slices(batches, most=TEXT_AT_ONCE):
                 labels[:] = [batch.column("toxic").cast(pa.int32())]
                 yield batch.column("text").to_pylist()
 
@@ -206,21 +216,18 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_landma
 
 def with_toxicity(docs: DataFrame, model: Model, name: str = "score") -> DataFrame:
     """``docs`` with ``name`` (double, 0 to 1): the toxicity of the whole ``text``.  Null and
-    empty texts have the score of a text without any insult."""
+    empty texts have the score of a text without any insult, and repeated rows score alike."""
     keep = [c for c in docs.columns if c != name]
     schema = docs.select(*keep, F.lit(0.0).alias(name)).schema
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now: list[pa.RecordBatch] = []
 
         def texts() -> Iterator[list]:
-            for batch in batches:
-                for at in range(0, batch.num_rows, 500):
-                    now[:] = [batch.slice(at, 500)]
-                    yield now[0].column("text").to_pylist()
+            for batch in slices(batches, most=TEXT_AT_ONCE):
+                now[:] = [batch]
+                yield batch.column("text").to_pylist()
 
-        model = shared.value
         for rows in nearness(texts(), model.landmarks):
             yield pa.RecordBatch.from_arrays([*now[0].columns, pa.array(model.score(rows), pa.float64())], names=[*keep, name])
 

@@ -34,3 +34,24 @@ def test_without_both_labels_the_score_is_their_share(spark):
         labels = docs.select("doc_id", F.lit(toxic).cast("int").alias("toxic"))
         found = toxicity.with_toxicity(docs, toxicity.train(docs, labels)).collect()
         assert all(abs(r["score"] - score) < 1e-6 for r in found)
+
+
+def test_one_long_text_of_new_words_needs_little_memory():
+    import tracemalloc
+
+    rand = random.Random(1)
+    text = " ".join("".join(rand.choices("abcdefghijklmnop", k=9)) for _ in range(200_000)) + " nitwit"
+    landmarks = toxicity.Landmarks(INSULTS)
+    tracemalloc.start()
+    rows = next(toxicity.nearness(iter([[text, None]]), landmarks))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows[0].max() > 0.99 and not rows[1].any() and peak < 100_000_000
+
+
+def test_repeated_rows_score_alike_and_empty_tables_have_no_rows(spark):
+    docs = documents(spark, ["you nitwit", "well met"] * 100)
+    model = toxicity.train(docs, docs.select("doc_id", F.when(F.col("doc_id") % 2 == 0, 1).otherwise(0).alias("toxic")))
+    assert toxicity.with_toxicity(docs, model).select("text", "score").distinct().count() == 2
+    none = docs.limit(0)
+    assert toxicity.with_toxicity(none, toxicity.train(none, none.selectExpr("doc_id", "1 as toxic"))).count() == 0
