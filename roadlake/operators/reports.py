@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roadlake.functions.codec import json_object_map, payload_text, unpack_location
 from roadlake.functions.geo import grid_cell
 from roadlake.functions.text import fold, normalize_condition, strip_space
-from roadlake.operators.decode import decode_all, distinct_all
+from roadlake.operators.decode import decode_all, distinct_all, feed_rows
 from roadlake.operators.ordered import running_sums, sessions
 from roadlake.sources.feeds import EMERGENCY, FEEDS, GPS, TRAFFIC, VEHICLE, WEATHER
 
@@ -253,19 +253,34 @@ def incident_counts(emergency: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "Active").alias("active"))
 
 
-def latest_incident_status(emergency: DataFrame) -> DataFrame:
-    """Current state of each incident from its latest message.
+# The order that decides which message of an incident is the latest, then what is shown of it.
+INCIDENT_ORDER = ("struct<has_time: boolean, timestamp: timestamp, broker_time: timestamp, has_id: boolean, id: string, "
+                  "status: string, type: string, deviceId: string>")
 
-    Latest = greatest event time (null earliest), then broker time, then id (null
-    smallest): the maximum of a struct led by those fields, a map-side-combined
-    aggregate.
+
+def copies_of_incidents(envelopes: DataFrame) -> DataFrame:
+    """``incidentId, copy, latest, first_seen`` of each emergency message that names an incident.
+
+    Re-sent copies (same key and payload) have the same ``copy``, and each its own broker time.
     """
-    e = emergency.where(F.col("incidentId").isNotNull())
-    latest = F.max(F.struct(F.col("timestamp").isNotNull().alias("_has_ts"), "timestamp", "broker_time",
-                            F.col("id").isNotNull().alias("_has_id"), "id", "status", "type", "deviceId"))
-    g = e.groupBy("incidentId").agg(latest.alias("_l"), F.min("timestamp").alias("first_seen"),
-                                    F.count(F.lit(1)).alias("updates"))
-    return g.select("incidentId", "_l.status", "_l.type", "_l.deviceId", "_l.timestamp", "first_seen", "updates")
+    copy = F.concat_ws("/", F.sha2("key", 256), F.sha2("value", 256))
+    rows = feed_rows(envelopes.withColumn("copy", copy), EMERGENCY, ("copy", "broker_time"))
+    latest = F.struct(F.col("timestamp").isNotNull().alias("has_time"), "timestamp", "broker_time",
+                      F.col("id").isNotNull().alias("has_id"), "id", "status", "type", "deviceId")
+    return rows.where("incidentId is not null").select("incidentId", "copy", latest.alias("latest"),
+                                                       F.col("timestamp").alias("first_seen"))
+
+
+def latest_incident_status(copies: DataFrame) -> DataFrame:
+    """Current state of each incident from the latest of its messages, all copies included.
+
+    Latest = greatest event time (null earliest), then broker time, then id (null smallest): the
+    maximum of a struct led by those fields.  ``updates`` counts copies once.
+    """
+    once = copies.groupBy("incidentId", "copy").agg(F.max("latest").alias("latest"), F.min("first_seen").alias("first_seen"))
+    g = once.groupBy("incidentId").agg(F.max("latest").alias("latest"), F.min("first_seen").alias("first_seen"),
+                                       F.count(F.lit(1)).alias("updates"))
+    return g.select("incidentId", "latest.status", "latest.type", "latest.deviceId", "latest.timestamp", "first_seen", "updates")
 
 
 def incident_duration(emergency: DataFrame) -> DataFrame:
@@ -282,18 +297,26 @@ def incident_duration(emergency: DataFrame) -> DataFrame:
     return out.select("incidentId", "type", "opened", "resolved", secs.alias("duration_s"))
 
 
+# The order that decides which position of a device is the latest, then what is shown of it.
+POSITION_ORDER = ("struct<timestamp: timestamp, broker_time: timestamp, has_id: boolean, id: string, latitude: double, "
+                  "longitude: double, speed: double>")
+
+
+def positions_in_order(vehicle: DataFrame) -> DataFrame:
+    """``deviceId, latest`` of each vehicle message with a time and a position."""
+    lat, lon = unpack_location("location")
+    v = vehicle.select("deviceId", "timestamp", "broker_time", "id", "speed", lat.alias("latitude"),
+                       lon.alias("longitude")).dropna(subset=["deviceId", "timestamp"]).where(
+        "latitude is not null and longitude is not null")
+    return v.select("deviceId", F.struct("timestamp", "broker_time", F.col("id").isNotNull().alias("has_id"), "id",
+                                         "latitude", "longitude", "speed").alias("latest"))
+
+
 def latest_positions(vehicle: DataFrame) -> DataFrame:
     """Last known position and speed per device (greatest event time, then broker
     time, then id with null smallest)."""
-    lat, lon = unpack_location("location")
-    v = vehicle.select("deviceId", "timestamp", "broker_time", "id", "speed", lat.alias("latitude"),
-                       lon.alias("longitude")).where(
-        F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull()
-        & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    last = F.max(F.struct("timestamp", "broker_time", F.col("id").isNotNull().alias("_has_id"), "id",
-                          "latitude", "longitude", "speed"))
-    return v.groupBy("deviceId").agg(last.alias("_l")).select(
-        "deviceId", "_l.timestamp", "_l.latitude", "_l.longitude", "_l.speed")
+    return positions_in_order(vehicle).groupBy("deviceId").agg(F.max("latest").alias("latest")).select(
+        "deviceId", "latest.timestamp", "latest.latitude", "latest.longitude", "latest.speed")
 
 
 def camera_traffic(traffic: DataFrame, cameras: DataFrame) -> DataFrame:

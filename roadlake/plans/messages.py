@@ -131,7 +131,8 @@ def incident_counts_by_type_day(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_incident_status(spark: SparkSession, root: str) -> DataFrame:
     """The current state of every incident from its latest message."""
-    return R.latest_incident_status(_feed(spark, root, EMERGENCY, copies_once=True))
+    use_utc(spark)
+    return R.latest_incident_status(R.copies_of_incidents(messages(spark, root)))
 
 
 def incident_duration(spark: SparkSession, root: str) -> DataFrame:

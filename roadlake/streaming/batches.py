@@ -5,8 +5,7 @@ id owns a folder name; a write goes to the first attempt folder not used yet
 (``batch=<id>``, then ``batch=<id>.1``, ...) and commits when Spark writes its
 ``_SUCCESS`` marker.  A batch id that already has a committed attempt is not written
 again, so a replay changes nothing, and an attempt left half-written by a crash is
-never read and never deleted.  Versioned tables (a full state per batch) use the same
-layout and are read at their latest committed version.
+never read and never deleted.
 """
 
 from __future__ import annotations
@@ -24,24 +23,24 @@ def batch_folder(table: str, batch_id: int, attempt: int = 0) -> str:
     return base if attempt == 0 else f"{base}.{attempt}"
 
 
-def _attempts(spark: SparkSession, table: str) -> dict[int, list[tuple[int, bool]]]:
-    """Per batch id: its attempts as (attempt number, committed), in attempt order."""
+def _attempts(spark: SparkSession, table: str, after: int) -> dict[int, list[tuple[int, bool]]]:
+    """Per batch id over ``after``: its attempts as (attempt number, committed), in attempt order."""
     found: dict[int, list[tuple[int, bool]]] = {}
     for name in list_names(spark, table):
         if not name.startswith(BATCH_PREFIX):
             continue
         stem, _, attempt = name[len(BATCH_PREFIX):].partition(".")
-        if not stem.isdigit() or (attempt and not attempt.isdigit()):
+        if not stem.isdigit() or (attempt and not attempt.isdigit()) or int(stem) <= after:
             continue
         committed = path_exists(spark, f"{table.rstrip('/')}/{name}/_SUCCESS")
         found.setdefault(int(stem), []).append((int(attempt or 0), committed))
     return {k: sorted(v) for k, v in found.items()}
 
 
-def committed_folders(spark: SparkSession, table: str) -> dict[int, str]:
-    """Per batch id with a committed attempt: the folder of its first committed attempt."""
+def committed_folders(spark: SparkSession, table: str, after: int = -1) -> dict[int, str]:
+    """Per batch id (over ``after``) with a committed attempt: the folder of its first committed attempt."""
     out = {}
-    for batch_id, attempts in _attempts(spark, table).items():
+    for batch_id, attempts in _attempts(spark, table, after).items():
         done = [a for a, ok in attempts if ok]
         if done:
             out[batch_id] = batch_folder(table, batch_id, done[0])
@@ -103,22 +102,3 @@ def read_appended(spark: SparkSession, table: str, schema) -> DataFrame:
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*folders)
-
-
-def previous_version(spark: SparkSession, table: str, batch_id: int) -> str | None:
-    """Folder of the latest committed version written by a batch before ``batch_id``."""
-    if batch_id == 0:
-        return None
-    committed, _ = find_batch(spark, table, batch_id - 1)
-    if committed:
-        return committed
-    older = [f for i, f in committed_folders(spark, table).items() if i < batch_id]
-    return older[-1] if older else None
-
-
-def read_latest(spark: SparkSession, table: str, schema) -> DataFrame:
-    """The latest committed version of a versioned table (empty if none yet)."""
-    folders = list(committed_folders(spark, table).values())
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(folders[-1])

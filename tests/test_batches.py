@@ -9,7 +9,7 @@ from roadlake.sources.lake import LakeError, LakeLayout
 from roadlake.sources.transport import MessageLog
 from roadlake.streaming import batches
 from roadlake.streaming.stateful import start_router
-from roadlake.streaming.batches import committed_batches, read_appended, read_latest, write_batch
+from roadlake.streaming.batches import committed_batches, read_appended, write_batch
 
 
 def test_crashed_attempt_is_ignored_and_replay_is_skipped(spark, tmp_path):
@@ -28,7 +28,6 @@ def test_crashed_attempt_is_ignored_and_replay_is_skipped(spark, tmp_path):
     # A replay of batch 1 with the same input writes nothing new.
     assert write_batch(spark.createDataFrame([(3,)], schema), table, 1) == first
     assert sorted(r.n for r in read_appended(spark, table, schema).collect()) == [1, 2, 3]
-    assert [r.n for r in read_latest(spark, table, schema).collect()] == [3]
 
 
 def test_a_batch_costs_the_same_however_many_came_before(spark, tmp_path, monkeypatch):
@@ -38,7 +37,6 @@ def test_a_batch_costs_the_same_however_many_came_before(spark, tmp_path, monkey
     rows = spark.createDataFrame([(1,)], "n long").coalesce(1)
     for i in range(12):
         calls.clear()
-        batches.previous_version(spark, table, i)
         write_batch(rows, table, i)
         cost[i] = len(calls)
     assert cost[11] == cost[2]

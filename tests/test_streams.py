@@ -216,8 +216,7 @@ def test_running_counts_across_batches_and_restart(spark, sf001):
         time.sleep(1.1)
         if i % 2 == 1:
             run()
-    from roadlake.streaming.batches import read_latest
-    got = read_latest(spark, result, stateful.RUNNING_COUNTS_SCHEMA)
+    got = stateful.read_running_counts(spark, result)
     assert spark_rows(got) == spark_rows(S.stream_topic_running_counts(spark, sf001))
 
 
