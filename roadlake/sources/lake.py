@@ -2,7 +2,7 @@
 
 ``<root>/data/<topic>``        the feed's Parquet table (a streaming file sink)
 ``<root>/checkpoints/<topic>`` the streaming query's progress for that table
-``<root>/quarantine/<topic>``  messages kept aside with a reason
+``<root>/quarantine/topic=<topic>`` messages kept aside with a reason
 
 The root may be any Hadoop filesystem URI (``hdfs://``, ``s3a://``, a local path).
 A checkpoint and its output folder belong together: pointing a new checkpoint at an
@@ -33,8 +33,8 @@ class LakeLayout:
     def checkpoint(self, topic: str) -> str:
         return f"{self.root.rstrip('/')}/checkpoints/{topic}"
 
-    def quarantine(self, topic: str) -> str:
-        return f"{self.root.rstrip('/')}/quarantine/{topic}"
+    def quarantine(self) -> str:
+        return f"{self.root.rstrip('/')}/quarantine"
 
     def state(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/state/{name}"

@@ -8,7 +8,9 @@ from roadlake.session import fresh_folder
 from roadlake.sources.lake import LakeError, LakeLayout
 from roadlake.sources.transport import MessageLog
 from roadlake.streaming import batches
-from roadlake.streaming.stateful import start_router
+from roadlake.streaming.ingest import drain
+from roadlake.streaming.router import start_router
+from roadlake.streaming.stateful import start_running_counts
 from roadlake.streaming.batches import committed_batches, read_appended, write_batch
 
 
@@ -61,9 +63,26 @@ def test_messages_published_after_a_latest_start_all_arrive(spark, tmp_path):
 
 
 def test_a_new_checkpoint_on_used_tables_is_refused(spark, tmp_path):
-    log, lake, now = MessageLog.files(str(tmp_path / "log")), LakeLayout(str(tmp_path / "lake")), {"availableNow": True}
+    log, now = MessageLog.files(str(tmp_path / "log")), {"availableNow": True}
     log.publish(spark.range(2).selectExpr("'gps_data' AS topic", "cast('k' AS binary) AS key", "cast('x' AS binary) AS value"))
-    start_router(log.stream(spark), lake, str(tmp_path / "first"), now).awaitTermination()
-    start_router(log.stream(spark), lake, str(tmp_path / "first"), now).awaitTermination()
+    table = str(tmp_path / "counts")
+    for _ in range(2):
+        drain([start_running_counts(log.stream(spark), table, str(tmp_path / "first"), now)])
     with pytest.raises(LakeError):
-        start_router(log.stream(spark), lake, fresh_folder(spark, "second"), now)
+        start_running_counts(log.stream(spark), table, fresh_folder(spark, "second"), now)
+
+
+def test_the_router_writes_plain_feed_tables(spark, odd, tmp_path):
+    """Good messages read back with just the feed's columns, however many runs stored them."""
+    from roadlake.operators.decode import classify, feed_rows
+    from roadlake.sources.feeds import FEEDS
+    from roadlake.sources.tables import message_log
+    from tests.compare import spark_rows
+
+    lake = LakeLayout(str(tmp_path / "lake"))
+    for _ in range(2):
+        drain(start_router(message_log(odd).stream(spark), lake, {"availableNow": True}))
+    good = classify(message_log(odd).read(spark)).where("reason is null")
+    for feed in FEEDS:
+        assert spark_rows(spark.read.parquet(lake.data(feed.topic))) == spark_rows(feed_rows(good, feed))
+    assert {name for name in os.listdir(lake.quarantine()) if name.startswith("topic=")} == {f"topic={f.topic}" for f in FEEDS}
