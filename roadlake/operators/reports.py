@@ -283,18 +283,23 @@ def latest_incident_status(copies: DataFrame) -> DataFrame:
     return g.select("incidentId", "latest.status", "latest.type", "latest.deviceId", "latest.timestamp", "first_seen", "updates")
 
 
-def incident_duration(emergency: DataFrame) -> DataFrame:
-    """How long each incident stayed active before it was first reported resolved."""
+def incident_spans(emergency: DataFrame) -> DataFrame:
+    """``incidentId, type, deviceId, location, opened, resolved``: from the earliest Active message of
+    each incident (of equal times the smallest id) to the earliest Resolved one from then on."""
     e = emergency.where(F.col("incidentId").isNotNull() & F.col("timestamp").isNotNull())
-    first_active = F.min(F.struct("timestamp", F.col("id").isNull().alias("_null_id"), "id", "type"))
+    first_active = F.min(F.struct("timestamp", F.col("id").isNull().alias("_null_id"), "id", "type", "deviceId", "location"))
     opened = e.where(F.col("status") == "Active").groupBy("incidentId").agg(first_active.alias("_a")).select(
-        "incidentId", F.col("_a.type").alias("type"), F.col("_a.timestamp").alias("opened"))
+        "incidentId", "_a.type", "_a.deviceId", "_a.location", F.col("_a.timestamp").alias("opened"))
     resolved = (e.where(F.col("status") == "Resolved").select("incidentId", F.col("timestamp").alias("_r"))
                 .join(opened.select("incidentId", "opened"), "incidentId")
                 .where(F.col("_r") >= F.col("opened")).groupBy("incidentId").agg(F.min("_r").alias("resolved")))
-    out = opened.join(resolved, "incidentId", "left")
+    return opened.join(resolved, "incidentId", "left")
+
+
+def incident_duration(emergency: DataFrame) -> DataFrame:
+    """How long each incident stayed active before it was first reported resolved."""
     secs = F.expr("(unix_micros(resolved) - unix_micros(opened)) div 1000000")
-    return out.select("incidentId", "type", "opened", "resolved", secs.alias("duration_s"))
+    return incident_spans(emergency).select("incidentId", "type", "opened", "resolved", secs.alias("duration_s"))
 
 
 # The order that decides which position of a device is the latest, then what is shown of it.

@@ -10,8 +10,9 @@ from roadlake.operators import graphs as G
 from roadlake.operators.decode import TRACE, distinct_feed_rows, feed_rows
 from roadlake.operators.journeys import distinct_readings
 from roadlake.operators.spatial import nearest
+from roadlake.operators.vicinity import vehicles_near_incidents
 from roadlake.session import use_utc
-from roadlake.sources.feeds import TRAFFIC
+from roadlake.sources.feeds import EMERGENCY, TRAFFIC, VEHICLE
 from roadlake.sources.tables import messages, table
 
 
@@ -23,6 +24,14 @@ def _sightings(spark: SparkSession, root: str, copies_once: bool) -> DataFrame:
                       & F.col("timestamp").isNotNull())
 
 
+def incident_nearby_vehicles(spark: SparkSession, root: str) -> DataFrame:
+    """The other vehicles that passed within 1 km of each incident in its first half hour, to warn
+    them or to find witnesses."""
+    use_utc(spark)
+    env = messages(spark, root)
+    return vehicles_near_incidents(feed_rows(env, EMERGENCY), distinct_feed_rows(env, VEHICLE), km=1.0, minutes=30)
+
+
 def nearest_camera(spark: SparkSession, root: str) -> DataFrame:
     """The closest traffic camera to every positioned reading, with its distance."""
     use_utc(spark)
