@@ -265,11 +265,11 @@ def test_vehicle_weather_stream_join_pairs(spark, root):
     from collections import defaultdict
 
     weather = defaultdict(list)
-    for w in brute.decoded(root, "weather_data"):
+    for w in brute.decoded(root, "weather_data", copies_once=True):
         if w["deviceId"] is not None and w["timestamp"] is not None:
             weather[w["deviceId"]].append(w)
     want = Counter()
-    for v in brute.decoded(root, "vehicle_data"):
+    for v in brute.decoded(root, "vehicle_data", copies_once=True):
         if v["deviceId"] is None or v["timestamp"] is None:
             continue
         for w in weather[v["deviceId"]]:
@@ -280,6 +280,22 @@ def test_vehicle_weather_stream_join_pairs(spark, root):
     assert got == want
 
 
+def test_a_busy_device_is_joined_in_many_tasks(spark):
+    # Made-up readings of one device, a second apart.
+    rows = spark.range(3000).selectExpr("'hot' AS deviceId", "string(id) AS id", "timestamp_seconds(1741000000 + id) AS timestamp",
+                                        "1.0 AS speed", "1.0 AS temperature", "'Rain' AS weatherCondition", "0.0 AS precipitation")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        pairs = stateful.vehicle_weather_join(rows, rows, within_seconds=2).withColumn("task", F.spark_partition_id()).cache()
+        assert pairs.count() == pairs.select("vehicle_id", "weather_id").distinct().count() == 3000 * 5 - 6
+        assert pairs.select("task").distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_dedupe_remembers_ids_across_batches_and_restarts(spark, tmp_path):
     import datetime as dt
     import time
