@@ -3,6 +3,7 @@
 ``<root>/data/<topic>``        the feed's Parquet table (a streaming file sink)
 ``<root>/checkpoints/<topic>`` the streaming query's progress for that table
 ``<root>/quarantine/topic=<topic>`` messages kept aside with a reason
+``<root>/repaired/<topic>``    records recovered from those, part of the feed's table
 
 The root may be any Hadoop filesystem URI (``hdfs://``, ``s3a://``, a local path).
 A checkpoint and its output folder belong together: pointing a new checkpoint at an
@@ -36,6 +37,9 @@ class LakeLayout:
     def quarantine(self) -> str:
         return f"{self.root.rstrip('/')}/quarantine"
 
+    def repaired(self, topic: str) -> str:
+        return f"{self.root.rstrip('/')}/repaired/{topic}"
+
     def state(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/state/{name}"
 

@@ -19,6 +19,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlake.session import path_exists
 from roadlake.sources.lake import LakeLayout
 from roadlake.streaming.batches import committed_folders, free_attempt
 
@@ -52,9 +53,11 @@ def _pending(spark: SparkSession, lake: LakeLayout, topic: str, version: str | N
 
 
 def read_table(spark: SparkSession, lake: LakeLayout, topic: str) -> DataFrame:
-    """The feed table: latest compacted version plus not-yet-compacted sink rows."""
+    """The feed table: latest compacted version, not-yet-compacted sink rows, and repaired ones."""
     version = _latest(spark, lake, topic)
     pending = _pending(spark, lake, topic, version).drop("_file")
+    if path_exists(spark, lake.repaired(topic)):
+        pending = pending.unionByName(spark.read.parquet(lake.repaired(topic)).select(*pending.columns))
     if version is None:
         return pending
     return spark.read.schema(pending.schema).parquet(f"{version}/rows").unionByName(pending)
