@@ -11,6 +11,7 @@ from roadlake.operators.decode import feed_rows
 from roadlake.operators.journeys import distinct_readings
 from roadlake.session import fresh_folder, use_utc
 from roadlake.sources.feeds import INCIDENT_NAMESPACE, TOPICS, VEHICLE
+from roadlake.sources.lake import LakeLayout
 from roadlake.sources.tables import stream_table, table
 from roadlake.sources.transport import MessageLog
 
@@ -147,6 +148,19 @@ def publish_ticks_stream(spark: SparkSession, root: str, log: MessageLog | None
     return spark.read.parquet(log.location).select("topic", "key", "value")
 
 
+def produce_and_ingest_live(spark: SparkSession, root: str, prefix: str = "fleet_") -> DataFrame:
+    """Producer and ingests run side by side on topics of their own, until all readings are stored;
+    returns what was published and stored of each device."""
+    from roadlake.streaming.live import account, catch_up, start_live
+
+    use_utc(spark)
+    lake = LakeLayout(fresh_folder(spark, "live"))
+    log, topics = MessageLog.files(f"{lake.root}/messages"), {t: prefix + t for t in TOPICS}
+    catch_up(start_live(stream_table(spark, root, "ticks"), table(spark, root, "devices"), log, lake, topics,
+                        {"processingTime": "1 second"}))
+    return account(spark, log, lake, topics)
+
+
 def publish_ingest_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Publish readings as messages and decode the vehicle messages with the vehicle
     ingest, proving that encoding and decoding agree."""

@@ -111,6 +111,22 @@ class MessageLog:
         return spark.read.parquet(saved)
 
     # -- publishing ----------------------------------------------------------------
+    def create_topics(self, spark: SparkSession, topics: list[str]) -> None:
+        """Make sure that streams started now will see messages that come on ``topics`` later.
+
+        A broker creates topics by itself.  A stream of files learns its topic folders when it
+        starts, so each missing one gets a file without messages.
+        """
+        from roadlake.session import list_names
+
+        if self.kind == "kafka":
+            return
+        there = list_names(spark, self.location)
+        for topic in topics:
+            if f"topic={topic}" not in there:
+                none = spark.createDataFrame([], ENVELOPE).drop("topic")
+                none.write.mode("append").parquet(f"{self.location}/topic={topic}")
+
     def publish(self, envelopes: DataFrame, partitions: int = 6) -> None:
         """Publish ``topic, key, value`` rows (bounded).  Send failures fail the job."""
         if self.kind == "kafka":

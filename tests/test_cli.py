@@ -23,7 +23,9 @@ def test_cli_ingest_once_and_backfill(spark, sf001, tmp_path):
 
 def test_cli_publish_to_files(spark, odd, tmp_path):
     out = str(tmp_path / "out")
-    assert main(["publish", "--files", out, "--ticks", os.path.join(odd, "ticks.parquet"),
+    with pytest.raises(SystemExit):
+        main(["publish", "--files", out, "--ticks", "t", "--devices", "d"])
+    assert main(["publish", "--once", "--files", out, "--ticks", os.path.join(odd, "ticks.parquet"),
                  "--devices", os.path.join(odd, "devices.parquet")]) == 0
     distinct = spark.read.parquet(os.path.join(odd, "ticks.parquet")).dropDuplicates(["deviceId", "seq"]).count()
     assert spark.read.parquet(out).count() == 5 * distinct
