@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlake.llm.store import saved
 from roadlake.llm.vectors import CANDIDATES, QUERIES, Best, best_of_all, finite, in_blocks, rows_of, unpacked
 
 
@@ -52,16 +53,17 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, table
 
     Both have ``vec_id, embedding``.  Ids are unique; of rows that repeat one, one counts.
     Vectors that are null, empty or zero, or have null or non-finite components, take no part,
-    nor do those of other lengths than the query's.  A query gets fewer than ``k`` rows only if
-    its buckets hold fewer.
+    nor do those of other lengths than the query's.  A query whose buckets hold fewer than ``k`` is
+    compared with all vectors, so it gets fewer rows only if there are no more.
 
     Every row is hashed to a bucket in each table.  A query visits ``probes`` buckets per table,
     likeliest first, and all rows there are compared exactly, however many share a bucket.
     Buckets are ``bucket_width`` wide, where the coordinates of unit vectors deviate by 1.
     """
-    def hashed(rows: DataFrame, probes: int) -> DataFrame:
-        sound = finite(rows).where(F.exists("vec", lambda x: x != 0))
+    def sound(rows: DataFrame) -> DataFrame:
+        return finite(rows).where(F.exists("vec", lambda x: x != 0))
 
+    def hashed(rows: DataFrame, probes: int) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 widths = np.diff(batch.column("vec").offsets.to_numpy())
@@ -72,13 +74,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, table
                     lists = pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1], keys.ravel())
                     yield pa.RecordBatch.from_arrays([*part.columns, lists], names=["id", "vec", "buckets"])
 
-        schema = sound.select("id", "vec", F.array(F.lit(0).cast("long")).alias("buckets")).schema
-        placed = sound.mapInArrow(run, schema)
+        schema = sound(rows).select("id", "vec", F.array(F.lit(0).cast("long")).alias("buckets")).schema
+        placed = sound(rows).mapInArrow(run, schema)
         return placed.select("id", "vec", F.explode("buckets").alias("bucket"))
 
-    met = in_blocks(hashed(vectors, 1), "bucket", CANDIDATES, "candidates").join(
-        in_blocks(hashed(queries, probes), "bucket", QUERIES, "queries"), "bucket").select("queries", "candidates")
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = Best(k)
         for queries, candidates in rows_of(batches, "queries", "candidates"):
@@ -95,4 +94,19 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, table
                 best = Best(k)
         yield best.batch()
 
-    return best_of_all(met.mapInArrow(search, "query_id long, vec_id long, score double"), k)
+    def compared(candidates: DataFrame, asked: DataFrame) -> DataFrame:
+        met = in_blocks(candidates, "bucket", CANDIDATES, "candidates").join(
+            in_blocks(asked, "bucket", QUERIES, "queries"), "bucket").select("queries", "candidates")
+        return best_of_all(met.mapInArrow(search, "query_id long, vec_id long, score double"), k)
+
+    found = saved(compared(hashed(vectors, 1), hashed(queries, probes)), "neighbours")
+    full = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = sound(queries).join(full, "id", "left_anti")
+    if short.isEmpty():
+        return found
+    # These few queries are copied to every part of the table.
+    parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.size("vec").cast("long") * parts
+    everything = sound(vectors).withColumn("bucket", part + F.pmod(F.xxhash64("id"), F.lit(parts)))
+    asked = short.withColumn("bucket", F.explode(F.sequence(part, part + parts - 1)))
+    return found.join(full.withColumnRenamed("id", "query_id"), "query_id", "left_semi").unionByName(compared(everything, asked))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlake.llm.store import saved
-from roadlake.llm.tokens import encoder, vocabulary
+from roadlake.llm.tokens import SPECIAL, encoder, vocabulary
 
 PIECE_FIELDS = "piece int, start long, length long, ids_crc32 long"
 RANK_BLOCK = 50_000  # pieces that one task ranks together, on average
@@ -28,7 +28,7 @@ def pieces(docs: DataFrame, size: int, end_id: int = 0, with_ids: bool = False,
     """One row per piece of each document: ``doc_id, piece, start, length, ids_crc32`` and,
     on demand, its ``ids`` (array<int>).
 
-    A document is the ids of its text (null: none) and then ``end_id``.  Only documents of
+    A document is the ids of its text (null: none), special tokens included, and then ``end_id``.  Only documents of
     over ``size`` ids are cut, from the end, so that their first piece may be shorter.
     """
     ranks = vocabulary(docs.sparkSession, vocabulary_path)
@@ -36,7 +36,7 @@ def pieces(docs: DataFrame, size: int, end_id: int = 0, with_ids: bool = False,
     schema = f"doc_id {id_type}, {PIECE_FIELDS}" + ", ids array<int>" * with_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks.value)
+        encode = encoder(ranks.value, SPECIAL)
         for batch in (b.slice(at, 1000) for b in batches for at in range(0, b.num_rows, 1000)):
             rows, out = [], []
             for row, text in enumerate(batch.column("text").to_pylist()):

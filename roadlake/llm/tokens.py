@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+SPECIAL = {"<|endoftext|>": 50256}  # the vocabulary's tokens that have no rank
 # How byte-level BPE cuts a text into the units that it merges bytes within.
 UNITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -33,9 +34,9 @@ def vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
         return spark.sparkContext.broadcast(f.read())
 
 
-def encoder(ranks: bytes) -> Callable[[str], array]:
-    """A function from a text to its ids (unsigned 32-bit).  Strings of special tokens in
-    a text are ordinary text."""
+def encoder(ranks: bytes, special: dict[str, int] | None = None) -> Callable[[str], array]:
+    """A function from a text to its ids (unsigned 32-bit).  Strings of ``special`` tokens in a
+    text become those tokens; without it they are ordinary text."""
     import tiktoken
 
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
@@ -50,7 +51,13 @@ def encoder(ranks: bytes) -> Callable[[str], array]:
         ids.extend(coding.encode_ordinary(text[at:]))
         return ids
 
-    return encode
+    def encode_special(text: str) -> array:
+        ids = array("I")
+        for part in re.split(f"({'|'.join(map(re.escape, special))})", text):
+            ids.extend([special[part]] if part in special else encode(part))
+        return ids
+
+    return encode_special if special else encode
 
 
 def with_token_counts(docs: DataFrame, name: str = "n_tokens", vocabulary_path: str | None = None) -> DataFrame:

@@ -53,3 +53,12 @@ def test_neighbours_reach_a_recall_of_nine_tenths(spark):
     assert len({(r.query_id, r.vec_id) for r in found} & expected) >= 0.9 * len(expected)
     assert all(abs(r.score - unit[r.query_id] @ unit[r.vec_id]) < 1e-12 and r.vec_id != 7 for r in found)
     assert neighbours.nearest_neighbours(docs.limit(0), docs.limit(0)).count() == 0
+
+
+def test_queries_with_empty_buckets_are_compared_with_all_vectors(spark):
+    # Vectors far apart, two of them equal.
+    vectors = np.array([[1, 0, 0, 0], [-1, 0, 0, 0], [0, 1, 0, 0], [0, 1, 0, 0]], np.float32)
+    docs = table(spark, vectors)
+    found = neighbours.nearest_neighbours(docs, docs, k=5, probes=1).where("query_id < 9000 and vec_id < 9000").collect()
+    scores = vectors.astype(float) @ vectors.T.astype(float)
+    assert sorted(map(tuple, found)) == brute(scores, range(4), 5)
