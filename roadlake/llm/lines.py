@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadlake.llm.store import saved
 
+HOT = 1000
 SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -45,9 +46,14 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 40, min_docs: int = 5
         F.transform(lines_of(F.col("text")), lambda x: line_digest(x, min_length)),
         lambda x: x.isNotNull()))).alias("line"))
     held = saved(held.select("doc_id", "line.a", "line.b"), "line-digests")
-    frequent = held.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.max("doc_id").alias("keeper")).where(
-        F.col("n") >= min_docs)
-    drops = held.join(frequent, ["a", "b"]).where(~F.col("doc_id").eqNullSafe(F.col("keeper"))).groupBy(
+    frequent = saved(held.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.max("doc_id").alias("keeper")).where(
+        F.col("n") >= min_docs), "frequent-lines")
+    # Lines that hold more than a HOT-th of all rows are under HOT in number.  They go to the rows,
+    # wherever those are, so that the holders of one line don't meet in one task.
+    bound = held.count() / HOT
+    hot = F.broadcast(frequent.where(F.col("n") > bound))
+    others = held.join(hot, ["a", "b"], "left_anti").join(frequent.where(F.col("n") <= bound), ["a", "b"])
+    drops = held.join(hot, ["a", "b"]).unionByName(others).where(~F.col("doc_id").eqNullSafe(F.col("keeper"))).groupBy(
         F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("a", "b")).alias("_drops"))
     rows = docs.select(F.struct(*names).alias("row")).join(drops, F.col("row.doc_id").eqNullSafe(F.col("_id")), "left")
     rows = rows.select("row", "_drops", lines_of(F.col("row.text")).alias("_lines"))
