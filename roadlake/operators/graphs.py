@@ -11,7 +11,7 @@ from roadlake.operators.ordered import previous_row
 MICROS = 1_000_000
 
 
-def _cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise an iteration's result in the session's checkpoint folder."""
     from roadlake.session import checkpoint_root
 
@@ -47,8 +47,8 @@ def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """
     edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         links.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-    edges = _cut_lineage(edges)
-    labels = _cut_lineage(edges.select(F.col("src").alias("vertex")).distinct().withColumn("label", F.col("vertex")))
+    edges = cut_lineage(edges)
+    labels = cut_lineage(edges.select(F.col("src").alias("vertex")).distinct().withColumn("label", F.col("vertex")))
     for _ in range(max_rounds):
         offers = edges.join(labels.withColumnRenamed("vertex", "src"), "src").select(
             F.col("dst").alias("vertex"), F.col("label").alias("offer"))
@@ -56,7 +56,7 @@ def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
             F.min("label").alias("label"))
         jumped = hooked.join(hooked.select(F.col("vertex").alias("label"), F.col("label").alias("_up")), "label",
                              "left").select("vertex", F.least("label", F.coalesce("_up", "label")).alias("label"))
-        new = _cut_lineage(jumped)
+        new = cut_lineage(jumped)
         changed = new.join(labels.withColumnRenamed("label", "old"), "vertex").where(
             F.col("label") != F.col("old")).limit(1).count()
         labels = new
@@ -95,13 +95,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
     the mass of nodes without out-edges); it stops when the change is below
     ``tolerance``.
     """
+    edges = cut_lineage(edges)
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     out = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    nodes = _cut_lineage(nodes.join(out.select(F.col("src").alias("node"), F.lit(True).alias("_sends")),
+    nodes = cut_lineage(nodes.join(out.select(F.col("src").alias("node"), F.lit(True).alias("_sends")),
                                     "node", "left").select("node", F.col("_sends").isNotNull().alias("_sends")))
     n = nodes.count()
-    share = _cut_lineage(edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("w")))
-    ranks = _cut_lineage(nodes.select("node", "_sends", F.lit(1.0 / n).alias("rank")))
+    share = cut_lineage(edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("w")))
+    ranks = cut_lineage(nodes.select("node", "_sends", F.lit(1.0 / n).alias("rank")))
     dangling = ranks.where(~F.col("_sends")).select(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for _ in range(max_rounds):
         flow = share.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy(
@@ -110,7 +111,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
             "node", "_sends",
             (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.lit(dangling / n)))
             .alias("rank"))
-        new = _cut_lineage(new)
+        new = cut_lineage(new)
         stats = new.join(ranks.select("node", F.col("rank").alias("_old")), "node").agg(
             F.max(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
             F.coalesce(F.sum(F.when(~F.col("_sends"), F.col("rank"))), F.lit(0.0)).alias("dangling")).first()

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlake.operators.graphs import cut_lineage
+
 SUMMARY_SCHEMA = "item string, count long, decrement long"
 
 
@@ -34,15 +36,16 @@ def _partition_summary(column: str, k: int):
 
     def summarize(batches):
         counts: dict = {}
-        decrement = 0
+        decrement = total = 0
         for pdf in batches:
             for item, c in pdf[column].value_counts(dropna=True).items():
                 counts[item] = counts.get(item, 0) + int(c)
+                total += int(c)
             counts, cut = reduce(counts)
             decrement += cut
         rows = pd.DataFrame({"item": list(counts), "count": np.fromiter(counts.values(), dtype=np.int64),
                              "decrement": np.zeros(len(counts), dtype=np.int64)})
-        yield pd.concat([rows, pd.DataFrame({"item": [None], "count": [0], "decrement": [decrement]})])
+        yield pd.concat([rows, pd.DataFrame({"item": [None], "count": [total], "decrement": [decrement]})])
 
     return summarize
 
@@ -51,16 +54,17 @@ def frequent_items(values: DataFrame, column: str, k: int) -> DataFrame:
     """``item, count_estimate, delta, total``: a Misra-Gries summary of ``column``
     (nulls ignored) with at most ``k`` items, each estimate an upper bound on its
     exact count that exceeds it by at most ``delta`` (itself at most total / (k+1))."""
-    summaries = values.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _partition_summary(column, k), SUMMARY_SCHEMA)
+    # The summaries are small and read several times, the values once.
+    summaries = cut_lineage(values.select(F.col(column).cast("string").alias(column)).mapInPandas(
+        _partition_summary(column, k), SUMMARY_SCHEMA))
     merged = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("count").alias("count"))
-    local_cut = summaries.agg(F.coalesce(F.sum("decrement"), F.lit(0)).alias("d")).first()["d"]
+    local_cut, total = summaries.where(F.col("item").isNull()).agg(
+        F.coalesce(F.sum("decrement"), F.lit(0)), F.coalesce(F.sum("count"), F.lit(0))).first()
     # The global reduction needs only the (k+1)-th largest merged counter: a top-k.
     top = merged.orderBy(F.desc("count")).limit(k + 1).agg(F.count(F.lit(1)).alias("n"), F.min("count").alias("m"))
     held, smallest = top.first()
     cut = int(smallest) if held == k + 1 else 0
     delta = int(local_cut) + cut
-    total = values.where(F.col(column).isNotNull()).count()
     return merged.where(F.col("count") > cut).select(
         F.col("item"), (F.col("count") - cut + delta).alias("count_estimate"),
         F.lit(delta).alias("delta"), F.lit(total).alias("total"))

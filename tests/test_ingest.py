@@ -74,3 +74,11 @@ def test_one_failing_query_stops_the_others(spark, tmp_path):
     with pytest.raises(Exception, match="made-up failure"):
         watch(spark, [*healthy, failing], poll_seconds=1.0, timeout_seconds=120)
     assert not any(q.isActive for q in healthy)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_all_feeds_are_ingested_and_counted(spark, folder, sf001, odd):
+    root = sf001 if folder == "sf0.01" else odd
+    want = {t: brute.decoded(root, t) for t in JOBS}
+    found = {r.topic: tuple(r)[1:] for r in P.ingest_all_feeds(spark, root).collect()}
+    assert found == {t: (len(rows), sum(r["id"] is None for r in rows)) for t, rows in want.items()}
