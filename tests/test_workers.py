@@ -1,4 +1,4 @@
-"""Executor-side Python (the frequent-items summary) must run
+"""Executor-side Python (the frequent-items summary, journey tracking, message repair) must run
 where executors cannot import this package: only the driver has it on its path."""
 
 import os
@@ -8,7 +8,7 @@ import textwrap
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
-SCRIPT = textwrap.dedent(f"""
+SCRIPT = textwrap.dedent(f'''
     import sys, tempfile
     sys.path.insert(0, {REPO!r})
     from roadlake.session import build_session
@@ -17,8 +17,21 @@ SCRIPT = textwrap.dedent(f"""
                           conf={{"spark.sql.shuffle.partitions": "2", "spark.checkpoint.dir": tempfile.mkdtemp()}})
     df = spark.createDataFrame([("a",)] * 5 + [("b",)], "item string")
     assert {{r.item for r in frequent_items(df, "item", 3).collect()}} == {{"a", "b"}}
+
+    from roadlake.streaming.ingest import drain, start_feed_sink
+    from roadlake.streaming.repair import recovered_messages
+    from roadlake.streaming.tracking import track_journeys
+    folder = tempfile.mkdtemp()
+    steps = spark.range(9).selectExpr("'a' AS deviceId", "id AS seq", "1 AS gap_s", "0L AS d_lat_e6", "0L AS d_lon_e6")
+    steps.write.parquet(folder + "/in")
+    tracks = track_journeys(spark.readStream.schema(steps.schema).parquet(folder + "/in"))
+    drain([start_feed_sink(tracks, folder + "/out", folder + "/ckpt", {{"availableNow": True}})])
+    assert spark.read.parquet(folder + "/out").count() == 9
+    glued = spark.sql("""SELECT 'gps_data' AS topic, 0 AS partition, 0L AS offset, binary('k') AS key,
+        binary(repeat('{{"id": "a", "deviceId": "d", "timestamp": 1}}', 2)) AS value""")
+    assert recovered_messages(glued).count() == 1
     print("ok")
-""")
+''')
 
 
 def test_executor_code_runs_without_the_package_installed(tmp_path):
