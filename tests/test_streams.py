@@ -14,7 +14,7 @@ from roadlake.sources.feeds import EMERGENCY
 from roadlake.sources.transport import MessageLog
 from roadlake.streaming import stateful
 from roadlake.streaming.ingest import drain, start_feed_sink
-from roadlake.streaming.tracking import track_journeys
+from roadlake.streaming.tracking import STATE_STORE, track_journeys
 from tests import brute
 from tests.compare import norm, spark_rows
 
@@ -154,6 +154,17 @@ def test_late_readings_count_when_they_come_and_arrival_ends_a_track(spark, tmp_
     assert sorted(map(tuple, found.collect())) == [("a", 1, 10, 0), ("a", 2, 30, 2), ("a", 3, 20, 1), ("a", 4, 40, 3), ("b", 1, 0, 0)]
 
 
+def test_tracking_runs_in_a_session_with_the_default_state_store(spark, tmp_path):
+    plain = spark.newSession()
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    plain.conf.set(STATE_STORE, default)
+    _steps(plain, f"{tmp_path}/ticks.parquet", [("a", 1, 60, 10, 0), ("a", 2, 60, 10, 0)])
+    _steps(plain, f"{tmp_path}/ticks.parquet", [("a", 3, 60, 10, 0), ("b", 1, 60, 10, 0)])
+    found = S.track_journeys_stream(plain, str(tmp_path)).selectExpr("deviceId", "seq", "minute(clock) - minute(min(clock) over ())")
+    assert sorted(map(tuple, found.collect())) == [("a", 1, 0), ("a", 2, 1), ("a", 3, 2), ("b", 1, 0)]
+    assert plain.conf.get(STATE_STORE) == default
+
+
 def test_a_track_keeps_one_small_row_per_device(spark, tmp_path):
     for batch in range(3):
         _steps(spark, f"{tmp_path}/in", [(d, 100 * batch + i, 1, 0, 0) for d in "abc" for i in range(100)])
