@@ -78,14 +78,15 @@ def refresh_device_days(messages: DataFrame, root: str, arrived: date) -> None:
     spark, run = messages.sparkSession, (arrived - date(1970, 1, 1)).days
     start = datetime(arrived.year, arrived.month, arrived.day, tzinfo=timezone.utc)
     came = fleet_records(messages.where((F.col("timestamp") >= start) & (F.col("timestamp") < start + timedelta(days=1))))
+    # Stored before they are compared with earlier ones, so that messages are read and decoded once.
+    came = spark.read.schema(RECORDS).parquet(write_batch(came, f"{root}/arrived", run))
 
     folder = f"{root}/messages"
     before = [f for i, f in committed_folders(spark, folder).items() if i < run]
     earlier = spark.read.schema(RECORDS).option("basePath", folder).parquet(*before) if before else spark.createDataFrame([], RECORDS)
-    came = came.dropDuplicates(["copy"])
     # A copy has the event day of the first one, so only those days are looked through.
     known = earlier.select("copy", "day").join(came.select("day").distinct(), "day", "left_semi")
-    stored = write_batch(came.join(known, "copy", "left_anti"), folder, run, ("day",))
+    stored = write_batch(came.dropDuplicates(["copy"]).join(known, "copy", "left_anti"), folder, run, ("day",))
 
     new = spark.read.schema(RECORDS).parquet(stored)
     touched = new.select("deviceId", "day").distinct()

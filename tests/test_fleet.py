@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadlake.plans import fleet as P
+from roadlake.sources.feeds import ENVELOPE
 from roadlake.sources.tables import messages
 from roadlake.streaming import fleet
 from roadlake.streaming.batches import committed_folders
@@ -76,3 +77,20 @@ def test_a_late_message_touches_only_its_device_days(spark, sf001, tmp_path):
     after = fleet.read_device_days(spark, root)
     assert after.where("deviceId = 'veh-made-up'").count() == 1
     assert spark_rows(after.where("deviceId != 'veh-made-up'")) == before
+
+
+def test_a_daily_run_is_given_only_what_arrived_that_day(spark, tmp_path, monkeypatch):
+    # Messages made up for this test; the first is sent again on the second day.
+    rows = [(f"k{i}".encode(), b'{"id": "%d", "deviceId": "d", "timestamp": "2025-03-03T0%d:00:00", "speed": 5.0}' % (i, i), "vehicle_data", 0, n,
+             dt.datetime(2025, 3, day, 12), 0) for n, (i, day) in enumerate([(1, 3), (2, 3), (1, 4), (3, 4)])]
+    spark.createDataFrame(rows, ENVELOPE).write.parquet(f"{tmp_path}/feed_messages.parquet")
+    given, refresh = [], P.refresh_device_days
+
+    def run(log, root, day):
+        given.append((day.day, sorted(r.offset for r in log.select("offset").collect())))
+        refresh(log, root, day)
+
+    monkeypatch.setattr(P, "refresh_device_days", run)
+    found = P.refresh_daily_fleet_table(spark, str(tmp_path)).select("deviceId", "day", "messages").collect()
+    assert given == [(3, [0, 1]), (4, [2, 3])]
+    assert list(map(tuple, found)) == [("d", dt.date(2025, 3, 3), 3)]
