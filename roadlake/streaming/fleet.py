Read only the event days that a daily fleet run touches

Symptom: each daily run of refresh_daily_fleet_table read all messages stored by earlier runs, so a run's cost grew with the age of the table, and it read a device day's messages five times to summarise them.
Evidence: over a log of 784,134 messages (0.08 GB) from eight arrival days the job read 24,566,297 rows and shuffled 401 MB; the largest shuffles held the keys of every earlier message.
Fix: a run first lists the event days of its new messages and reads only those folders of stored messages; messages, cameras, incidents, speed and air quality are now counted in one pass instead of three.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1498 -> 1231 s, shuffle 3.77 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 8.82 -> 5.09 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4250 -> 3434 s, shuffle 25.42 -> 13.34 GB, spill 0.00 -> 0.00 GB, read 52.06 -> 30.33 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1475 -> 1426 s, shuffle 3.77 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 8.82 -> 5.09 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -54,17 +54,15 @@ def summarise_days(records: DataFrame, run: int) -> DataFrame:
     def number(c: str):
         return F.when(~F.isnan(c), F.col(c))
 
-    counts = records.groupBy(*keys).agg(F.count(F.lit(1)).alias("messages"), F.avg(number("speed")).alias("avg_speed"),
-                                        F.max(number("airQualityIndex")).alias("max_aqi"))
-    for column, name in (("cameraId", "cameras"), ("incidentId", "incidents")):
-        distinct = records.where(F.col(column).isNotNull()).select(*keys, column).distinct()
-        counts = counts.join(distinct.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)), keys, "left")
+    counts = records.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("messages"), F.count_distinct("cameraId").alias("cameras"), F.count_distinct("incidentId").alias("incidents"),
+        F.avg(number("speed")).alias("avg_speed"), F.max(number("airQualityIndex")).alias("max_aqi"))
     placed = records.where("latitude is not null and longitude is not null").select(
         *keys, F.unix_micros("timestamp").alias("micros"), "id", "latitude", "longitude")
     legs = previous_row(placed, keys, PLACE, ["latitude", "longitude"], HOUR)
     km = F.when(F.col("prev_latitude").isNotNull(), haversine_km("prev_latitude", "prev_longitude", "latitude", "longitude"))
     ways = legs.groupBy(*keys).agg(F.sum(km).alias("km"), F.min(F.struct(*PLACE)).alias("first"), F.max(F.struct(*PLACE)).alias("last"))
-    found = F.struct(F.lit(run).cast("long").alias("run"), "messages", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("cameras", "incidents")],
+    found = F.struct(F.lit(run).cast("long").alias("run"), "messages", "cameras", "incidents",
                      "avg_speed", "max_aqi", F.coalesce("km", F.lit(0.0)).alias("km"), "first", "last")
     return counts.join(ways, keys, "left").select(*keys, found.alias("found"))
 
@@ -84,14 +82,16 @@ def refresh_device_days(messages: DataFrame, root: str, arrived: date) -> None:
     folder = f"{root}/messages"
     before = [f for i, f in committed_folders(spark, folder).items() if i < run]
     earlier = spark.read.schema(RECORDS).option("basePath", folder).parquet(*before) if before else spark.createDataFrame([], RECORDS)
-    # A copy has the event day of the first one, so only those days are looked through.
-    known = earlier.select("copy", "day").join(came.select("day").distinct(), "day", "left_semi")
-    stored = write_batch(came.dropDuplicates(["copy"]).join(known, "copy", "left_anti"), folder, run, ("day",))
+    # A copy has the event day of the first one, so only the folders of those days are read.  Days are
+    # collected as numbers, as Python has no dates after the year 9999.
+    days = [r.day for r in came.select(F.unix_date("day").alias("day")).distinct().collect()]
+    earlier = earlier.where(F.unix_date("day").isin(days))
+    stored = write_batch(came.dropDuplicates(["copy"]).join(earlier.select("copy"), "copy", "left_anti"), folder, run, ("day",))
 
     new = spark.read.schema(RECORDS).parquet(stored)
     touched = new.select("deviceId", "day").distinct()
-    days = new.unionByName(earlier.join(touched, ["deviceId", "day"], "left_semi").select(*new.columns))
-    device_days(f"{root}/days").append(summarise_days(days, run), run)
+    records = new.unionByName(earlier.join(touched, ["deviceId", "day"], "left_semi").select(*new.columns))
+    device_days(f"{root}/days").append(summarise_days(records, run), run)
 
 
 def read_device_days(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ from roadlake.streaming import fleet
 from roadlake.streaming.batches import committed_folders
 from tests import brute
 from tests.compare import spark_rows
+from tests.test_plans import final_plan
 from tests.test_reports import _unpack
 
 
@@ -94,3 +95,33 @@ def test_a_daily_run_is_given_only_what_arrived_that_day(spark, tmp_path, monkey
     found = P.refresh_daily_fleet_table(spark, str(tmp_path)).select("deviceId", "day", "messages").collect()
     assert given == [(3, [0, 1]), (4, [2, 3])]
     assert list(map(tuple, found)) == [("d", dt.date(2025, 3, 3), 3)]
+
+
+def test_a_run_reads_only_stored_messages_of_event_days_that_it_met(spark, tmp_path):
+    def arrived(day, *times):  # messages made up for this test
+        rows = [(time.encode(), b'{"id": "a", "deviceId": "d", "timestamp": "%s", "speed": 5.0}' % time.encode(), "vehicle_data", 0, n,
+                 dt.datetime(2025, 3, day, 12), 0) for n, time in enumerate(times)]
+        fleet.refresh_device_days(spark.createDataFrame(rows, ENVELOPE), str(tmp_path), dt.date(2025, 3, day))
+
+    arrived(3, "2025-03-03T01:00:00")
+    arrived(4, "2025-03-04T01:00:00", "+12025-03-04T01:00:00")
+    # Spoilt on purpose: a run that opens this day's file fails.
+    for file in tmp_path.glob("messages/*/day=2025-03-03/*.parquet"):
+        file.write_bytes(b"not a table")
+    arrived(5, "2025-03-04T01:00:00", "2025-03-04T02:00:00", "2025-03-05T01:00:00", "+12025-03-04T01:00:00")
+    arrived(6)
+    found = fleet.read_device_days(spark, str(tmp_path)).select(F.col("day").cast("string"), "messages").collect()
+    assert sorted(map(tuple, found)) == [("+12025-03-04", 1), ("2025-03-03", 1), ("2025-03-04", 2), ("2025-03-05", 1)]
+
+
+def test_all_counts_of_device_days_come_from_one_scan(spark, tmp_path):
+    day, nan = dt.date(2025, 3, 3), math.nan
+    rows = [("a", "d", "cam", None, 4.0, None), ("b", "d", "cam", "i", nan, nan), ("c", "d", None, "j", 6.0, 7.0),
+            ("d", "d", "", "i", None, 9.0), ("e", "", None, None, None, nan)]
+    spark.createDataFrame([(copy, device, dt.datetime(2025, 3, 3), None, camera, incident, speed, aqi, 1.0, 2.0, day)
+                           for copy, device, camera, incident, speed, aqi in rows], fleet.RECORDS).write.parquet(f"{tmp_path}/records")
+    days = fleet.summarise_days(spark.read.schema(fleet.RECORDS).parquet(f"{tmp_path}/records"), 1)
+    found = days.select("deviceId", "found.messages", "found.cameras", "found.incidents", "found.avg_speed", "found.max_aqi", "found.km")
+    assert sorted(map(tuple, found.collect())) == [("", 1, 0, 0, None, None, 0.0), ("d", 4, 2, 2, 5.0, 9.0, 0.0)]
+    # Two more scans are for the way: one for positions in order, one for the last of each hour.
+    assert final_plan(days).count("FileScan parquet") == 3
