Aggregate the speeds of a tick once, without joining them to their totals

Symptom: speed_discrepancy shuffled and read back far more than it took in: the distinct speed records were dealt out once for running sums, again for each tick's totals, and again to join both.
Evidence: over a log of 784,134 messages (0.08 GB) it wrote 90 MB and read 207 MB of shuffle data; four stages each read all 39 MB of distinct records.
Fix: the sum over a tick's pairs is now made of the tick's own totals and running sums, so one aggregate after the running sums gives everything, and two joins and the second pass for totals are gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 419 -> 328 s, shuffle 0.96 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 334 -> 134 MB; at 6 GB of input CPU 1198 -> 946 s, shuffle 5.82 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 538 -> 470 MB; with hot keys, at 1 GB of input CPU 386 -> 301 s, shuffle 0.96 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 334 -> 134 MB.

@@ -190,9 +190,9 @@ def speed_discrepancy(envelopes: DataFrame, width: float = 1.0) -> DataFrame:
 
     A pair is any vehicle record and gps record with the same device and event time.
     Pairs are never materialised: within a (device, time) group the sum of |g - v| over
-    all pairs comes from prefix sums of vehicle speeds in speed order, and the largest
-    difference from the group's extremes.  Prefix sums use the blocked running sum,
-    so one huge group is still spread over many tasks.
+    all pairs comes from prefix sums of vehicle speeds in speed order and the group's
+    totals, and the largest difference from its extremes, all in one aggregate.  Prefix
+    sums use the blocked running sum, so one huge group is still spread over many tasks.
     """
     both = distinct_all(envelopes.where(F.col("topic").isin(VEHICLE.topic, GPS.topic)),
                         ("deviceId", "timestamp", "speed"))
@@ -202,24 +202,17 @@ def speed_discrepancy(envelopes: DataFrame, width: float = 1.0) -> DataFrame:
     ordered = running_sums(both, keys, "speed", {
         "_cv": F.col("is_v").cast("long"), "_sv": F.when(F.col("is_v"), F.col("speed")).otherwise(0.0)},
         width=width)
-    groups = both.groupBy(*keys).agg(
-        F.count_if(F.col("is_v")).alias("_nv"), F.count_if(~F.col("is_v")).alias("_ng"),
-        F.sum(F.when(F.col("is_v"), F.col("speed"))).alias("_svt"),
-        F.min(F.when(F.col("is_v"), F.col("speed"))).alias("_minv"),
-        F.max(F.when(F.col("is_v"), F.col("speed"))).alias("_maxv"),
-        F.min(F.when(~F.col("is_v"), F.col("speed"))).alias("_ming"),
-        F.max(F.when(~F.col("is_v"), F.col("speed"))).alias("_maxg")).where(
+    v, g = F.when(F.col("is_v"), F.col("speed")), F.when(~F.col("is_v"), F.col("speed"))
+    groups = ordered.groupBy(*keys).agg(
+        F.count(v).alias("_nv"), F.count(g).alias("_ng"), F.sum(v).alias("_sumv"), F.sum(g).alias("_sumg"),
+        F.min(v).alias("_minv"), F.max(v).alias("_maxv"), F.min(g).alias("_ming"), F.max(g).alias("_maxg"),
+        F.sum(g * F.col("_cv") - F.when(~F.col("is_v"), F.col("_sv"))).alias("_above")).where(
         (F.col("_nv") > 0) & (F.col("_ng") > 0))
-    g = F.col("speed")
-    contrib = (g * F.col("_cv") - F.col("_sv") + (F.col("_svt") - F.col("_sv"))
-               - g * (F.col("_nv") - F.col("_cv")))
-    sums = (ordered.where(~F.col("is_v")).join(groups, keys)
-            .groupBy(*keys).agg(F.sum(contrib).alias("_sum")))
-    per_group = groups.join(sums, keys).select(
-        "deviceId", (F.col("_nv") * F.col("_ng")).alias("_pairs"), "_sum",
-        F.greatest(F.col("_maxg") - F.col("_minv"), F.col("_maxv") - F.col("_ming")).alias("_max"))
-    per_device = per_group.groupBy("deviceId").agg(
-        F.sum("_pairs").alias("pairs"), F.sum("_sum").alias("_total"), F.max("_max").alias("max_abs_diff"))
+    # v - g summed over all pairs; pairs with g above v count the other way round, so twice their g - v is added.
+    total = F.col("_ng") * F.col("_sumv") - F.col("_nv") * F.col("_sumg") + 2 * F.col("_above")
+    per_device = groups.groupBy("deviceId").agg(
+        F.sum(F.col("_nv") * F.col("_ng")).alias("pairs"), F.sum(total).alias("_total"),
+        F.max(F.greatest(F.col("_maxg") - F.col("_minv"), F.col("_maxv") - F.col("_ming"))).alias("max_abs_diff"))
     return per_device.select("deviceId", "pairs", (F.col("_total") / F.col("pairs")).alias("mean_abs_diff"),
                              "max_abs_diff")
 

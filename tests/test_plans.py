@@ -61,3 +61,9 @@ def test_multi_feed_reports_scan_the_log_once(spark, sf001):
     for job in (M.schema_drift_report, M.tick_reassembly, M.speed_discrepancy, M.late_arrival_report,
                 M.feed_validation_report, M.tick_completeness):
         assert final_plan(job(spark, sf001)).count("FileScan parquet") == 1, job.__name__
+
+
+def test_speed_pairs_are_aggregated_without_joining_records_to_their_totals(spark, sf001):
+    text = final_plan(M.speed_discrepancy(spark, sf001))
+    # The only join brings the running sums of earlier blocks.
+    assert text.count("Join ") == 1

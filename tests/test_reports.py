@@ -1,12 +1,15 @@
 """Message-log reports against plain-Python restatements (and DuckDB where it can say it)."""
 
 import datetime as dt
+import json
 import math
 from collections import Counter, defaultdict
 
 import pytest
 
+from roadlake.operators import reports as R
 from roadlake.plans import messages as M
+from roadlake.sources.feeds import ENVELOPE
 from tests import brute
 from tests.compare import assert_same, duck, norm
 
@@ -190,6 +193,25 @@ def test_speed_discrepancy(spark, root):
     check(M.speed_discrepancy(spark, root), [(d, len(x), sum(x) / len(x), max(x)) for d, x in per.items()], 4)
 
 
+@pytest.mark.parametrize("width", [0.5, 1.0, 100.0])
+def test_speed_pairs_of_ticks_with_several_records(spark, width):
+    # Messages made up for this test: per device and minute the speeds of each feed.
+    ticks = {("a", 0): ([5.0, 7.5, 7.5], [7.5, 1.0]), ("a", 1): ([3.0], [4.5]), ("a", 2): ([3.0], []), ("b", 0): ([], [2.0]),
+             ("c", 0): ([-1.0], [-1.0]), ("d", 0): ([None, math.nan, 2.0], [math.nan, 8.0]), ("e", 0): ([math.inf], [1.0]), (None, 0): ([1.0], [2.0])}
+    rows = []
+    for (device, minute), feeds in ticks.items():
+        for topic, speeds in zip(("vehicle_data", "gps_data"), feeds):
+            for speed in speeds:
+                value = json.dumps({"id": str(len(rows)), "deviceId": device, "timestamp": f"2025-03-03T00:0{minute}:00", "speed": speed}).encode()
+                key = None if len(rows) % 2 else b"k"
+                rows += [(key, value, topic, 0, len(rows) + n, dt.datetime(2025, 3, 3), 0) for n in range(2)]  # each is sent twice
+    rows.append((b"k", None, "gps_data", 0, len(rows), dt.datetime(2025, 3, 3), 0))
+    found = R.speed_discrepancy(spark.createDataFrame(rows, ENVELOPE), width)
+    assert found.columns == ["deviceId", "pairs", "mean_abs_diff", "max_abs_diff"]
+    assert sorted(map(tuple, found.collect())) == [
+        ("a", 7, (2.5 + 0 + 0 + 4 + 6.5 + 6.5 + 1.5) / 7, 6.5), ("c", 1, 0.0, 0.0), ("d", 1, 6.0, 6.0), ("e", 1, math.inf, math.inf)]
+
+
 def test_weather_hourly(spark, root):
     groups = defaultdict(list)
     for d in brute.decoded(root, "weather_data", copies_once=True):
