Tell copies of messages apart by one short digest in reports over all feeds

Symptom: speed_discrepancy still shuffled more than it took in; nearly half of that was the step that drops messages sent twice, which tick_reassembly shares.
Evidence: over a log of 784,134 messages (0.08 GB) that step wrote 39 of 82 MB of shuffle data, mainly each message's key and a digest of its payload as 64 characters of text.
Fix: one binary digest of 32 bytes now covers key and payload, so neither the key nor the longer text is shuffled; missing and empty keys or payloads still differ.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 419 -> 328 s, shuffle 0.96 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 334 -> 134 MB; at 6 GB of input CPU 1198 -> 946 s, shuffle 5.82 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 538 -> 470 MB; with hot keys, at 1 GB of input CPU 386 -> 301 s, shuffle 0.96 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 334 -> 134 MB.

@@ -104,13 +104,17 @@ def decode_all(envelopes: DataFrame, columns: tuple[str, ...] = ("id", "deviceId
 def distinct_all(envelopes: DataFrame, columns: tuple[str, ...], trace: tuple[str, ...] = ("topic",)) -> DataFrame:
     """``decode_all`` with re-sent copies (same topic, key and payload) counted once.
 
-    One scan and one parse serve all five feeds; copies are found by key and a
-    SHA-256 digest of the payload after decoding.
+    One scan and one parse serve all five feeds; copies are found after decoding by one
+    32-byte digest of key and payload, so the shuffle carries neither.
     """
-    env = envelopes.withColumn("_payload_digest", F.sha2(F.col("value"), 256))
-    keep = tuple(dict.fromkeys((*trace, *_place(trace), "topic", "key", "_payload_digest")))
+    parts = ("key", "value")
+    # The lengths (-1: null) tell where the key ends.
+    lengths = F.concat_ws("/", *[F.coalesce(F.length(c), F.lit(-1)).cast("string") for c in parts], F.lit(""))
+    message = F.concat(lengths.cast("binary"), *[F.coalesce(c, F.lit(b"")) for c in parts])
+    env = envelopes.withColumn("_copy", F.unhex(F.sha2(message, 256)))
+    keep = tuple(dict.fromkeys((*trace, *_place(trace), "topic", "_copy")))
     rows = decode_all(env, columns, keep)
-    kept = _first_copies(rows, ["topic", "key", "_payload_digest"], trace)
+    kept = _first_copies(rows, ["topic", "_copy"], trace)
     return kept.select(*[c for c in rows.columns if c in trace or c in columns])
 
 

@@ -2,7 +2,7 @@
 filters and columns pushed into the scan, one scan for blocked windows, bounded
 broadcasts."""
 
-from roadlake.operators.decode import feed_rows
+from roadlake.operators.decode import distinct_all, feed_rows
 from roadlake.plans import journeys as J
 from roadlake.plans import messages as M
 from roadlake.plans import network as N
@@ -67,3 +67,8 @@ def test_speed_pairs_are_aggregated_without_joining_records_to_their_totals(spar
     text = final_plan(M.speed_discrepancy(spark, sf001))
     # The only join brings the running sums of earlier blocks.
     assert text.count("Join ") == 1
+
+
+def test_copies_of_all_feeds_are_shuffled_by_a_digest_without_their_keys(spark, sf001):
+    shuffles = [line for line in plan(distinct_all(messages(spark, sf001), ("deviceId", "speed"))).splitlines() if "Exchange" in line]
+    assert len(shuffles) == 1 and "key#" not in shuffles[0]

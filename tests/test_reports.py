@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from roadlake.operators import reports as R
+from roadlake.operators.decode import distinct_all
 from roadlake.plans import messages as M
 from roadlake.sources.feeds import ENVELOPE
 from tests import brute
@@ -193,6 +194,17 @@ def test_speed_discrepancy(spark, root):
     check(M.speed_discrepancy(spark, root), [(d, len(x), sum(x) / len(x), max(x)) for d, x in per.items()], 4)
 
 
+def test_copies_agree_in_topic_key_and_payload(spark):
+    # Messages made up for this test, each sent twice; without a key or payload is not the same as with an empty one.
+    texts = (None, b"", b"a", b'{"speed": 1.0}')
+    rows = [(key, value, topic, 0, n, dt.datetime(2025, 3, 3), 0) for topic in ("vehicle_data", "gps_data") for key in texts for value in texts for n in (1, 2)]
+    log = spark.createDataFrame(rows, ENVELOPE)
+    found = Counter(map(tuple, distinct_all(log, ("speed",)).collect()))
+    assert found == {(topic, speed): n for topic in ("vehicle_data", "gps_data") for speed, n in ((None, 12), (1.0, 4))}
+    traced = distinct_all(log, ("speed",), ("topic", "key", "offset")).collect()
+    assert len(traced) == 32 and {r.offset for r in traced} == {1} and Counter(r.key for r in traced) == dict.fromkeys(texts, 8)
+
+
 @pytest.mark.parametrize("width", [0.5, 1.0, 100.0])
 def test_speed_pairs_of_ticks_with_several_records(spark, width):
     # Messages made up for this test: per device and minute the speeds of each feed.
